@@ -39,13 +39,19 @@ def event_time(wall: Column, zone: str = NEW_YORK) -> Column:
 
 
 def trip_seconds(pickup: Column, dropoff: Column) -> Column:
-    """Whole seconds from pickup to drop-off on the wall clock (may be negative)."""
-    return F.timestamp_diff("SECOND", pickup, dropoff)
+    """Whole seconds from pickup to drop-off on the wall clock (may be negative).
+
+    Subtracting zone-less timestamps gives a day-time interval without any
+    zone; timestamp_diff would instead shift across the session zone's own
+    daylight-saving change.
+    """
+    return (dropoff - pickup).cast("interval second").cast("bigint")
 
 
 def trip_minutes(pickup: Column, dropoff: Column) -> Column:
     """Whole wall-clock minutes of a trip, truncated toward zero (-61 s gives -1)."""
-    return F.timestamp_diff("MINUTE", pickup, dropoff)
+    seconds = trip_seconds(pickup, dropoff)
+    return ((seconds - seconds % 60) / 60).cast("bigint")
 
 
 def pickup_day(wall: Column) -> Column:

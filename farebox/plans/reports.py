@@ -221,6 +221,7 @@ WITH timed AS (
               THEN epoch_ms(pickup_ts) + 4 * 3600000
               ELSE epoch_ms(pickup_ts) + 5 * 3600000 END AS event_ms
   FROM trip_records
+  WHERE pickup_ts IS NOT NULL
 )
 """
 
@@ -228,8 +229,8 @@ AIRPORT_WINDOWS_SQL = TIMED_TRIP_RECORDS_SQL + """
 SELECT vendor_id,
        to_timestamp((event_ms // 3600000) * 3600) AS window_start,
        to_timestamp((event_ms // 3600000 + 1) * 3600) AS window_end,
-       arg_min(pickup_ts, seq) AS first_pickup,
-       arg_max(dropoff_ts, seq) AS last_dropoff,
+       arg_min_null(pickup_ts, seq) AS first_pickup,
+       arg_max_null(dropoff_ts, seq) AS last_dropoff,
        CAST(sum(passenger_count) AS BIGINT) AS passengers,
        count(*) AS trips
 FROM timed
@@ -239,8 +240,8 @@ GROUP BY vendor_id, event_ms // 3600000
 
 AIRPORT_REPORT_SQL = TIMED_TRIP_RECORDS_SQL + """
 SELECT vendor_id,
-       strftime(arg_min(pickup_ts, seq), '%Y-%m-%d %H:%M:%S') AS first_pickup,
-       strftime(arg_max(dropoff_ts, seq), '%Y-%m-%d %H:%M:%S') AS last_dropoff,
+       strftime(arg_min_null(pickup_ts, seq), '%Y-%m-%d %H:%M:%S') AS first_pickup,
+       strftime(arg_max_null(dropoff_ts, seq), '%Y-%m-%d %H:%M:%S') AS last_dropoff,
        CAST(sum(passenger_count) AS BIGINT) AS passengers
 FROM timed
 WHERE vendor_id IS NOT NULL AND passenger_count >= 2 AND rate_code = 2
@@ -251,10 +252,10 @@ BUSY_LONG_TRIP_WINDOWS_SQL = TIMED_TRIP_RECORDS_SQL + """
 SELECT vendor_id,
        to_timestamp((event_ms // 10800000) * 10800) AS window_start,
        to_timestamp((event_ms // 10800000 + 1) * 10800) AS window_end,
-       CAST(arg_min(pickup_ts, seq) AS DATE) AS pickup_day,
+       CAST(arg_min_null(pickup_ts, seq) AS DATE) AS pickup_day,
        count(*) AS trips,
-       arg_min(pickup_ts, seq) AS first_pickup,
-       arg_max(dropoff_ts, seq) AS last_dropoff
+       arg_min_null(pickup_ts, seq) AS first_pickup,
+       arg_max_null(dropoff_ts, seq) AS last_dropoff
 FROM timed
 WHERE vendor_id IS NOT NULL AND date_diff('second', pickup_ts, dropoff_ts) >= 1200
 GROUP BY vendor_id, event_ms // 10800000
@@ -263,10 +264,10 @@ HAVING count(*) >= 5
 
 LONG_TRIP_REPORT_SQL = TIMED_TRIP_RECORDS_SQL + """
 SELECT vendor_id,
-       strftime(arg_min(pickup_ts, seq), '%Y-%m-%d') AS pickup_day,
+       strftime(arg_min_null(pickup_ts, seq), '%Y-%m-%d') AS pickup_day,
        count(*) AS trips,
-       strftime(arg_min(pickup_ts, seq), '%Y-%m-%d %H:%M:%S') AS first_pickup,
-       strftime(arg_max(dropoff_ts, seq), '%Y-%m-%d %H:%M:%S') AS last_dropoff
+       strftime(arg_min_null(pickup_ts, seq), '%Y-%m-%d %H:%M:%S') AS first_pickup,
+       strftime(arg_max_null(dropoff_ts, seq), '%Y-%m-%d %H:%M:%S') AS last_dropoff
 FROM timed
 WHERE vendor_id IS NOT NULL AND date_diff('second', pickup_ts, dropoff_ts) >= 1200
 GROUP BY vendor_id, event_ms // 10800000
@@ -278,8 +279,8 @@ SELECT vendor_id,
        to_timestamp((event_ms // 3600000) * 3600) AS window_start,
        count(*) AS trips,
        CAST(coalesce(sum(passenger_count), 0) AS BIGINT) AS passengers,
-       arg_min(pickup_ts, seq) AS first_pickup,
-       arg_max(dropoff_ts, seq) AS last_dropoff
+       arg_min_null(pickup_ts, seq) AS first_pickup,
+       arg_max_null(dropoff_ts, seq) AS last_dropoff
 FROM timed
 WHERE vendor_id IS NOT NULL
 GROUP BY vendor_id, event_ms // 3600000

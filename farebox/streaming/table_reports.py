@@ -177,3 +177,25 @@ def run_stream_long_trip_report_update(spark: SparkSession, data_dir: str) -> Da
     """Long-trip report over trip_records in update mode; final version per window."""
     trips = stream_table(spark, data_dir, TRIP_RECORDS)
     return run_update_report(spark, trips, "long_trip", "stream_long_trip_report_update")
+
+
+# DuckDB statements of the append-mode results over the trip_records view:
+# the batch report restricted to windows that end at or before the final
+# watermark (the largest qualifying event time; zero delay, one trigger).
+def _closed_windows_sql(report_sql: str, size_ms: int, condition: str) -> str:
+    return report_sql.rstrip() + (
+        "\nHAVING " if "HAVING" not in report_sql else "\n   AND "
+    ) + (
+        f"(min(event_ms) // {size_ms} + 1) * {size_ms} <= "
+        f"(SELECT max(event_ms) FROM timed WHERE {condition})\n"
+    )
+
+
+STREAM_AIRPORT_REPORT_SQL = _closed_windows_sql(
+    reports.AIRPORT_REPORT_SQL, 3600000, "vendor_id IS NOT NULL AND passenger_count >= 2 AND rate_code = 2"
+)
+STREAM_LONG_TRIP_REPORT_SQL = _closed_windows_sql(
+    reports.LONG_TRIP_REPORT_SQL,
+    10800000,
+    "vendor_id IS NOT NULL AND date_diff('second', pickup_ts, dropoff_ts) >= 1200",
+)
