@@ -86,17 +86,18 @@ def decode_trips(
     on_error: str = "drop",
     keep: tuple[str, ...] = ("seq", "source_file"),
     line_col: str = "line",
+    locate: tuple[str, ...] | None = None,
 ) -> DataFrame:
     """Typed trips from raw lines: `keep` columns plus the decoded used fields.
 
     With on_error="raise" the lines are checked first and the call raises
-    before returning if any is unusable; the returned plan then decodes
-    without further checks.
+    before returning if any is unusable (naming it by the `locate` columns,
+    by default `keep`); the returned plan then decodes without further checks.
     """
     if on_error not in ON_ERROR:
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     if on_error == "raise":
-        check_lines(lines, used, where=keep, line_col=line_col)
+        check_lines(lines, used, where=locate or keep, line_col=line_col)
     return decode_columns(lines, used, keep, line_col).where("valid").drop("valid")
 
 

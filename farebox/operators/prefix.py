@@ -1,19 +1,20 @@
-"""Running maximum in arrival order, computed in parallel.
+"""Running maximum or sum in arrival order, computed in parallel.
 
 Per-record event-time processing asks, for every row, for the largest value
-among the rows that arrived before it. A window function ordered over the
-whole table would pull every row into one task. Instead:
+among the rows that arrived before it; numbering files in arrival order
+asks for a running count. A window function ordered over the whole table
+would pull every row into one task. Instead:
 
 1. Range-partition the rows on the order columns and sort each partition.
    Range partitioning samples the keys, so slices are balanced even when the
    keys are dense in one place. The sorted slices are checkpointed into the
    shared checkpoint folder: both passes below then see exactly the same
    slices, and a lost executor never forces a re-sort.
-2. Take each slice's maximum (one row per slice) and, over that tiny table,
-   the maximum of all earlier slices: the slice's carry-in.
+2. Aggregate each slice (one row per slice) and, over that tiny table,
+   combine all earlier slices: the slice's carry-in.
 3. Join the carry-in to its slice (broadcast; the table has one row per
    slice) and finish inside each partition with a vectorised cumulative
-   maximum over Arrow batches.
+   maximum or sum over Arrow batches.
 
 Work and memory per task stay proportional to one slice at any scale.
 """
@@ -26,6 +27,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+_KINDS = ("max", "sum")
+
 
 def _slices(df: DataFrame, slices: int | None) -> int:
     if slices:
@@ -33,21 +36,24 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _cumulative_max(value: str, out: str, inclusive: bool):
+def _cumulative(value: str, out: str, kind: str, inclusive: bool):
+    empty = -np.inf if kind == "max" else 0.0
+    step = np.maximum.accumulate if kind == "max" else np.cumsum
+
     def run(batches):
-        best = None
+        carried = None
         for pdf in batches:
             if pdf.empty:
-                yield pdf.assign(**{out: pd.array([], dtype="Int64")}).drop(columns=["_carry"])
+                yield pdf.drop(columns=["_carry"]).assign(**{out: pd.array([], dtype="Int64")})
                 continue
-            if best is None:
-                carry = pdf["_carry"].iloc[0]
-                best = -np.inf if pd.isna(carry) else float(carry)
+            if carried is None:
+                first = pdf["_carry"].iloc[0]
+                carried = empty if pd.isna(first) else float(first)
             vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
-            vals = np.where(np.isnan(vals), -np.inf, vals)
-            running = np.maximum.accumulate(np.concatenate(([best], vals)))
+            vals = np.where(np.isnan(vals), empty, vals)
+            running = step(np.concatenate(([carried], vals)))
             picked = running[1:] if inclusive else running[:-1]
-            best = running[-1]
+            carried = running[-1]
             result = pd.array(np.where(np.isneginf(picked), 0, picked).astype("int64"), dtype="Int64")
             result[np.isneginf(picked)] = pd.NA
             yield pdf.drop(columns=["_carry"]).assign(**{out: result})
@@ -55,31 +61,42 @@ def _cumulative_max(value: str, out: str, inclusive: bool):
     return run
 
 
-def running_max(
+def running_aggregate(
     df: DataFrame,
     order_by: list[str],
     value: str,
     out: str,
+    kind: str = "max",
     inclusive: bool = False,
     slices: int | None = None,
 ) -> DataFrame:
-    """Adds `out`: the maximum of bigint `value` over earlier rows in `order_by` order.
+    """Adds bigint `out`: the `kind` ("max" or "sum") of bigint `value` over earlier rows.
 
-    With `inclusive` the row itself counts. Null values never count; `out` is
-    null while nothing has counted yet. `order_by` must be unique per row.
+    Rows are taken in `order_by` order, which must be unique per row. With
+    `inclusive` the row itself counts. Null values never count; a running
+    maximum is null while nothing has counted yet, a running sum is 0.
     """
+    if kind not in _KINDS:
+        raise ValueError(f"kind must be one of {_KINDS}")
     n = _slices(df, slices)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
-    per_slice = ranged.groupBy("_slice").agg(F.max(value).alias("_slice_max"))
-    carry = per_slice.select(
-        "_slice",
-        F.max("_slice_max")
-        .over(Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1))
-        .alias("_carry"),
-    )
+    total = F.max(value) if kind == "max" else F.sum(value)
+    per_slice = ranged.groupBy("_slice").agg(total.alias("_slice_total"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    combine = F.max("_slice_total") if kind == "max" else F.sum("_slice_total")
+    carry = per_slice.select("_slice", combine.over(earlier).alias("_carry"))
     staged = ranged.join(F.broadcast(carry), "_slice", "left").select(*df.columns, "_carry")
-    schema = T.StructType(
-        [f for f in df.schema.fields] + [T.StructField(out, T.LongType(), True)]
-    )
-    return staged.mapInPandas(_cumulative_max(value, out, inclusive), schema)
+    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.LongType(), True)])
+    return staged.mapInPandas(_cumulative(value, out, kind, inclusive), schema)
+
+
+def running_max(df: DataFrame, order_by: list[str], value: str, out: str, inclusive: bool = False) -> DataFrame:
+    """Adds `out`, the maximum of `value` over earlier rows (null before any)."""
+    return running_aggregate(df, order_by, value, out, "max", inclusive)
+
+
+def row_number(df: DataFrame, order_by: list[str], out: str) -> DataFrame:
+    """Adds `out`, the 1-based position of each row in `order_by` order."""
+    numbered = running_aggregate(df.withColumn("_one", F.lit(1).cast("bigint")), order_by, "_one", out, "sum", True)
+    return numbered.drop("_one")

@@ -55,15 +55,21 @@ def with_event_time(trips: DataFrame, zone: str = times.NEW_YORK) -> DataFrame:
     return trips.withColumn("event_time", times.event_time(F.col("pickup_ts"), zone))
 
 
-def with_window(trips: DataFrame, size: str, time_col: str = "event_time") -> DataFrame:
-    """Adds `window_start` and `window_end` of the tumbling `size` window.
+def window_bounds(time_col: Column, size: str) -> tuple[Column, Column]:
+    """Start and end instants of the tumbling `size` window holding `time_col`.
 
     Windows are [start, end) on the UTC epoch grid with no offset, so a
     three-hour window starts at 23:00 or 22:00 New York time, not midnight.
+    Computed arithmetically: `F.window` in a plain projection would also
+    filter out rows whose time is null.
     """
-    return (
-        trips.withColumn("_window", F.window(time_col, size))
-        .withColumn("window_start", F.col("_window.start"))
-        .withColumn("window_end", F.col("_window.end"))
-        .drop("_window")
-    )
+    size_us = F.expr(f"INTERVAL '{size}'").cast("interval second").cast("bigint") * 1_000_000
+    micros = F.unix_micros(time_col)
+    start = micros - F.pmod(micros, size_us)
+    return F.timestamp_micros(start), F.timestamp_micros(start + size_us)
+
+
+def with_window(trips: DataFrame, size: str, time_col: str = "event_time") -> DataFrame:
+    """Adds `window_start` and `window_end` of the tumbling `size` window of `time_col`."""
+    start, end = window_bounds(F.col(time_col), size)
+    return trips.withColumn("window_start", start).withColumn("window_end", end)

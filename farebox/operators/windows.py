@@ -24,9 +24,43 @@ from farebox.operators.trips import with_event_time
 def _order_key(order_by: str | list[str]) -> Column:
     if isinstance(order_by, str):
         return F.col(order_by)
+    if len(order_by) == 1:
+        return F.col(order_by[0])
     return F.struct(*[F.col(c) for c in order_by])
 
 
+def _summary_aggs(order: Column, with_passengers: bool) -> list[Column]:
+    aggs = [
+        F.min_by("pickup_ts", order).alias("first_pickup"),
+        F.max_by("dropoff_ts", order).alias("last_dropoff"),
+        F.count(F.lit(1)).alias("trips"),
+    ]
+    if with_passengers:
+        aggs.append(F.sum("passenger_count").alias("passengers"))
+    return aggs
+
+
+def _two_level(timed: DataFrame, size: str, order_by: list[str], with_passengers: bool) -> DataFrame:
+    """Aggregate by (vendor, window, order prefix) first, then by (vendor, window).
+
+    The first level orders by the last (bigint) order column, so it stays a
+    hash aggregate and is combined map-side; only its much smaller output is
+    ordered by the composite prefix in the second level.
+    """
+    prefix, last = order_by[:-1], order_by[-1]
+    window = F.window("event_time", size).alias("window")
+    partial = timed.groupBy("vendor_id", window, *prefix).agg(*_summary_aggs(F.col(last), with_passengers))
+    order = F.struct(*[F.col(c) for c in prefix])
+    aggs = [
+        F.min_by("first_pickup", order).alias("first_pickup"),
+        F.max_by("last_dropoff", order).alias("last_dropoff"),
+        F.sum("trips").alias("trips"),
+    ]
+    if with_passengers:
+        aggs.append(F.sum("passengers").alias("passengers"))
+    return partial.groupBy("vendor_id", "window").agg(*aggs)
+
+
 def window_summary(
     trips: DataFrame,
     size: str,
@@ -39,22 +73,22 @@ def window_summary(
 
     Columns: vendor_id, window_start, window_end, first_pickup, last_dropoff,
     trips and, with `with_passengers`, passengers (sum of non-null counts, 0
-    when all are null). `min_trips` keeps only windows with that many rows.
-    `watermark_delay` declares an event-time watermark for streaming input;
-    it must follow any filter so that rejected rows do not move it.
+    when all are null). `order_by` names the arrival-order column, or several
+    columns ordered lexicographically (such as file, split and row); on a
+    batch input several columns are aggregated in two levels. `min_trips`
+    keeps only windows with that many rows. `watermark_delay` declares an
+    event-time watermark for streaming input; it must follow any filter so
+    that rejected rows do not move it.
     """
     timed = with_event_time(trips.where(F.col("vendor_id").isNotNull()))
     if watermark_delay is not None:
         timed = timed.withWatermark("event_time", watermark_delay)
-    order = _order_key(order_by)
-    aggs = [
-        F.min_by("pickup_ts", order).alias("first_pickup"),
-        F.max_by("dropoff_ts", order).alias("last_dropoff"),
-        F.count(F.lit(1)).alias("trips"),
-    ]
-    if with_passengers:
-        aggs.append(F.coalesce(F.sum("passenger_count"), F.lit(0).cast("bigint")).alias("passengers"))
-    summary = timed.groupBy("vendor_id", F.window("event_time", size).alias("window")).agg(*aggs)
+    if isinstance(order_by, list) and len(order_by) > 1 and not trips.isStreaming:
+        summary = _two_level(timed, size, order_by, with_passengers)
+    else:
+        summary = timed.groupBy("vendor_id", F.window("event_time", size).alias("window")).agg(
+            *_summary_aggs(_order_key(order_by), with_passengers)
+        )
     if min_trips is not None:
         summary = summary.where(F.col("trips") >= min_trips)
     cols = [
@@ -66,5 +100,5 @@ def window_summary(
         "trips",
     ]
     if with_passengers:
-        cols.append("passengers")
+        cols.append(F.coalesce(F.col("passengers"), F.lit(0).cast("bigint")).alias("passengers"))
     return summary.select(*cols)

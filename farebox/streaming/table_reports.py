@@ -17,6 +17,8 @@ where it stopped without losing or repeating windows.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,6 +69,7 @@ def start_append_report(
     the same `checkpoint_dir` to continue after new input arrives.
     """
     rows = format_report(report_windows(trips, report, watermark_delay, order_by), report)
+    spark = trips.sparkSession
     writer = (
         rows.writeStream.outputMode("append")
         .format(output_format)
@@ -78,7 +81,30 @@ def start_append_report(
         writer = writer.option("header", "false").option("quote", "")
     if query_name:
         writer = writer.queryName(query_name)
-    return writer.start()
+    with single_watermark(spark):
+        return writer.start()
+
+
+@contextmanager
+def single_watermark(spark: SparkSession):
+    """Start queries that judge late rows by the watermark of the trigger before.
+
+    By default Spark compares incoming rows with the watermark from two
+    triggers back, so that chained stateful operators see consistent input;
+    a report has one stateful operator, and a row whose window closed at the
+    previous trigger must be dropped, not merged into an emitted window. The
+    setting is captured when the query starts and restored afterwards.
+    """
+    key = "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
