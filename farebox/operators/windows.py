@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.operators.trips import with_event_time
+from farebox.operators.trips import window_bounds, with_event_time
 
 
 def _order_key(order_by: str | list[str]) -> Column:
@@ -40,7 +40,7 @@ def _summary_aggs(order: Column, with_passengers: bool) -> list[Column]:
     return aggs
 
 
-def _two_level(timed: DataFrame, size: str, order_by: list[str], with_passengers: bool) -> DataFrame:
+def _two_level(timed: DataFrame, window: Column, order_by: list[str], with_passengers: bool) -> DataFrame:
     """Aggregate by (vendor, window, order prefix) first, then by (vendor, window).
 
     The first level orders by the last (bigint) order column, so it stays a
@@ -48,7 +48,6 @@ def _two_level(timed: DataFrame, size: str, order_by: list[str], with_passengers
     ordered by the composite prefix in the second level.
     """
     prefix, last = order_by[:-1], order_by[-1]
-    window = F.window("event_time", size).alias("window")
     partial = timed.groupBy("vendor_id", window, *prefix).agg(*_summary_aggs(F.col(last), with_passengers))
     order = F.struct(*[F.col(c) for c in prefix])
     aggs = [
@@ -58,7 +57,7 @@ def _two_level(timed: DataFrame, size: str, order_by: list[str], with_passengers
     ]
     if with_passengers:
         aggs.append(F.sum("passengers").alias("passengers"))
-    return partial.groupBy("vendor_id", "window").agg(*aggs)
+    return partial.groupBy("vendor_id", "window_start").agg(*aggs)
 
 
 def window_summary(
@@ -79,26 +78,33 @@ def window_summary(
     keeps only windows with that many rows. `watermark_delay` declares an
     event-time watermark for streaming input; it must follow any filter so
     that rejected rows do not move it.
+
+    Batch input groups on the window start computed arithmetically (one
+    bigint-backed key, event time evaluated once per row); streaming input
+    groups on `F.window`, which the watermark needs to close windows.
     """
-    timed = with_event_time(trips.where(F.col("vendor_id").isNotNull()))
+    known = trips.where(F.col("vendor_id").isNotNull() & F.col("pickup_ts").isNotNull())
+    timed = with_event_time(known)
     if watermark_delay is not None:
         timed = timed.withWatermark("event_time", watermark_delay)
-    if isinstance(order_by, list) and len(order_by) > 1 and not trips.isStreaming:
-        summary = _two_level(timed, size, order_by, with_passengers)
-    else:
-        summary = timed.groupBy("vendor_id", F.window("event_time", size).alias("window")).agg(
-            *_summary_aggs(_order_key(order_by), with_passengers)
+    if trips.isStreaming:
+        summary = (
+            timed.groupBy("vendor_id", F.window("event_time", size).alias("window"))
+            .agg(*_summary_aggs(_order_key(order_by), with_passengers))
+            .withColumn("window_start", F.col("window.start"))
+            .withColumn("window_end", F.col("window.end"))
         )
+    else:
+        start, _ = window_bounds(F.col("event_time"), size)
+        window = start.alias("window_start")
+        if isinstance(order_by, list) and len(order_by) > 1:
+            summary = _two_level(timed, window, order_by, with_passengers)
+        else:
+            summary = timed.groupBy("vendor_id", window).agg(*_summary_aggs(_order_key(order_by), with_passengers))
+        summary = summary.withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL '{size}'"))
     if min_trips is not None:
         summary = summary.where(F.col("trips") >= min_trips)
-    cols = [
-        "vendor_id",
-        F.col("window.start").alias("window_start"),
-        F.col("window.end").alias("window_end"),
-        "first_pickup",
-        "last_dropoff",
-        "trips",
-    ]
+    cols = ["vendor_id", "window_start", "window_end", "first_pickup", "last_dropoff", "trips"]
     if with_passengers:
         cols.append(F.coalesce(F.col("passengers"), F.lit(0).cast("bigint")).alias("passengers"))
     return summary.select(*cols)
