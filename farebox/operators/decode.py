@@ -42,6 +42,19 @@ def split_fields(lines: DataFrame, keep: tuple[str, ...] = ("seq",), line_col: s
     )
 
 
+def keep_rows(df: DataFrame, flag: str) -> DataFrame:
+    """Rows of `df` whose boolean column `flag` is true, without that column.
+
+    A filter over decoded columns would be pushed below the projection that
+    decodes them, and the filter evaluates each decoder separately, so every
+    line would be split and decoded several times. Exploding a zero- or
+    one-element array keeps the decision inside the projection, where shared
+    subexpressions are evaluated once per row.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns if c != flag])
+    return df.select(F.explode(F.when(F.col(flag), F.array(row))).alias("_kept")).select("_kept.*")
+
+
 def decode_columns(
     lines: DataFrame,
     used: tuple[int, ...] = fld.AIRPORT_FIELDS,
@@ -65,17 +78,16 @@ def check_lines(
     """Raise `InvalidTripLineError` naming the first unusable line found.
 
     `where` names the columns that locate a line in the message (such as
-    seq, or file and line number).
+    seq, or file and line number). The scan stops at the first bad line.
     """
     parts = _fields(line_col)
-    bad = (
-        lines.where(~fld.all_valid(fld.decoded_fields(parts, used)))
-        .select(*where, fld.first_problem(parts, used).alias("problem"), F.substring(line_col, 1, 120).alias("text"))
-        .limit(1)
-        .collect()
-    )
-    if bad:
-        row = bad[0]
+    flagged = lines.select(*where, line_col, (~fld.all_valid(fld.decoded_fields(parts, used))).alias("_bad"))
+    bad = keep_rows(flagged, "_bad").limit(1)
+    found = bad.select(
+        *where, fld.first_problem(_fields(line_col), used).alias("problem"), F.substring(line_col, 1, 120).alias("text")
+    ).collect()
+    if found:
+        row = found[0]
         place = ", ".join(f"{c}={row[c]}" for c in where)
         raise InvalidTripLineError(f"unusable trip line ({place}): {row['problem']}: {row['text']!r}")
 
@@ -98,7 +110,7 @@ def decode_trips(
         raise ValueError(f"on_error must be one of {ON_ERROR}, not {on_error!r}")
     if on_error == "raise":
         check_lines(lines, used, where=locate or keep, line_col=line_col)
-    return decode_columns(lines, used, keep, line_col).where("valid").drop("valid")
+    return keep_rows(decode_columns(lines, used, keep, line_col), "valid")
 
 
 def invalid_lines(
@@ -110,6 +122,10 @@ def invalid_lines(
 ) -> DataFrame:
     """Lines unusable for `used`, unchanged, flagged if also unusable for `also_check`."""
     parts = _fields(line_col)
-    bad_for_used = ~fld.all_valid(fld.decoded_fields(parts, used))
-    bad_for_other = ~fld.all_valid(fld.decoded_fields(parts, also_check))
-    return lines.where(bad_for_used).select(*keep, line_col, bad_for_other.alias("bad_for_long_trip"))
+    flagged = lines.select(
+        *keep,
+        line_col,
+        (~fld.all_valid(fld.decoded_fields(parts, also_check))).alias("bad_for_long_trip"),
+        (~fld.all_valid(fld.decoded_fields(parts, used))).alias("_bad"),
+    )
+    return keep_rows(flagged, "_bad")

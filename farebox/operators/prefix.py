@@ -36,59 +36,87 @@ def _slices(df: DataFrame, slices: int | None) -> int:
     return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
 
 
-def _cumulative(value: str, out: str, kind: str, inclusive: bool):
-    empty = -np.inf if kind == "max" else 0.0
-    step = np.maximum.accumulate if kind == "max" else np.cumsum
+def _cumulative(specs: list[tuple[str, str, str, bool]]):
+    """Finishes each slice: `specs` holds (value, out, kind, inclusive) per output."""
 
     def run(batches):
         carried = None
         for pdf in batches:
-            if pdf.empty:
-                yield pdf.drop(columns=["_carry"]).assign(**{out: pd.array([], dtype="Int64")})
-                continue
-            if carried is None:
-                first = pdf["_carry"].iloc[0]
-                carried = empty if pd.isna(first) else float(first)
-            vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
-            vals = np.where(np.isnan(vals), empty, vals)
-            running = step(np.concatenate(([carried], vals)))
-            picked = running[1:] if inclusive else running[:-1]
-            carried = running[-1]
-            result = pd.array(np.where(np.isneginf(picked), 0, picked).astype("int64"), dtype="Int64")
-            result[np.isneginf(picked)] = pd.NA
-            yield pdf.drop(columns=["_carry"]).assign(**{out: result})
+            if carried is None and not pdf.empty:
+                carried = []
+                for i, (_, _, kind, _) in enumerate(specs):
+                    first = pdf[f"_carry{i}"].iloc[0]
+                    carried.append((-np.inf if kind == "max" else 0.0) if pd.isna(first) else float(first))
+            outputs = {}
+            for i, (value, out, kind, inclusive) in enumerate(specs):
+                if pdf.empty:
+                    outputs[out] = pd.array([], dtype="Int64")
+                    continue
+                empty = -np.inf if kind == "max" else 0.0
+                step = np.maximum.accumulate if kind == "max" else np.cumsum
+                vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
+                vals = np.where(np.isnan(vals), empty, vals)
+                running = step(np.concatenate(([carried[i]], vals)))
+                picked = running[1:] if inclusive else running[:-1]
+                carried[i] = running[-1]
+                result = pd.array(np.where(np.isneginf(picked), 0, picked).astype("int64"), dtype="Int64")
+                result[np.isneginf(picked)] = pd.NA
+                outputs[out] = result
+            yield pdf.drop(columns=[f"_carry{i}" for i in range(len(specs))]).assign(**outputs)
 
     return run
 
 
-def running_aggregate(
+def running_aggregates(
     df: DataFrame,
     order_by: list[str],
-    value: str,
-    out: str,
-    kind: str = "max",
-    inclusive: bool = False,
+    specs: list[tuple[str, str, str, bool]],
     slices: int | None = None,
 ) -> DataFrame:
-    """Adds bigint `out`: the `kind` ("max" or "sum") of bigint `value` over earlier rows.
+    """Adds one bigint column per (value, out, kind, inclusive) in `specs`, in one pass.
 
-    Rows are taken in `order_by` order, which must be unique per row. With
+    `out` is the `kind` ("max" or "sum") of bigint `value` over the rows
+    before it in `order_by` order (which must be unique per row); with
     `inclusive` the row itself counts. Null values never count; a running
     maximum is null while nothing has counted yet, a running sum is 0.
     """
-    if kind not in _KINDS:
-        raise ValueError(f"kind must be one of {_KINDS}")
+    for _, _, kind, _ in specs:
+        if kind not in _KINDS:
+            raise ValueError(f"kind must be one of {_KINDS}")
     n = _slices(df, slices)
     ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
-    total = F.max(value) if kind == "max" else F.sum(value)
-    per_slice = ranged.groupBy("_slice").agg(total.alias("_slice_total"))
+    totals = [
+        (F.max(value) if kind == "max" else F.sum(value)).alias(f"_total{i}")
+        for i, (value, _, kind, _) in enumerate(specs)
+    ]
+    per_slice = ranged.groupBy("_slice").agg(*totals)
     earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    combine = F.max("_slice_total") if kind == "max" else F.sum("_slice_total")
-    carry = per_slice.select("_slice", combine.over(earlier).alias("_carry"))
-    staged = ranged.join(F.broadcast(carry), "_slice", "left").select(*df.columns, "_carry")
-    schema = T.StructType(list(df.schema.fields) + [T.StructField(out, T.LongType(), True)])
-    return staged.mapInPandas(_cumulative(value, out, kind, inclusive), schema)
+    carries = [
+        (F.max(f"_total{i}") if kind == "max" else F.sum(f"_total{i}")).over(earlier).alias(f"_carry{i}")
+        for i, (_, _, kind, _) in enumerate(specs)
+    ]
+    carry = per_slice.select("_slice", *carries)
+    staged = ranged.join(F.broadcast(carry), "_slice", "left").select(
+        *df.columns, *[f"_carry{i}" for i in range(len(specs))]
+    )
+    schema = T.StructType(
+        list(df.schema.fields) + [T.StructField(out, T.LongType(), True) for _, out, _, _ in specs]
+    )
+    return staged.mapInPandas(_cumulative(specs), schema)
+
+
+def running_aggregate(
+    df: DataFrame,
+    order_by: list[str],
+    value: str,
+    out: str,
+    kind: str = "max",
+    inclusive: bool = False,
+    slices: int | None = None,
+) -> DataFrame:
+    """Adds bigint `out`: the `kind` ("max" or "sum") of bigint `value` over earlier rows."""
+    return running_aggregates(df, order_by, [(value, out, kind, inclusive)], slices)
 
 
 def running_max(df: DataFrame, order_by: list[str], value: str, out: str, inclusive: bool = False) -> DataFrame:

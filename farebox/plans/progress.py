@@ -23,7 +23,7 @@ from farebox.functions import fields as fld
 from farebox.functions import times
 from farebox.operators import decode
 from farebox.operators import trips as trip_ops
-from farebox.operators.prefix import row_number, running_max
+from farebox.operators.prefix import running_aggregates
 from farebox.plans.reports import AIRPORT_WINDOW
 from farebox.sources.tables import read_feed_files, read_trip_lines
 
@@ -43,38 +43,54 @@ def _airport_lines(lines: DataFrame, size: str) -> DataFrame:
 
 def stream_file_progress(lines: DataFrame, feed_files: DataFrame, size: str = AIRPORT_WINDOW) -> DataFrame:
     """One row per delivered file: file_name, batch_no, lines, valid_lines,
-    qualifying, late_rows and watermark_after."""
-    timed = _airport_lines(lines, size)
-    per_file = timed.groupBy("source_file").agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count(F.when(F.col("valid"), F.lit(1))).alias("valid_lines"),
-        F.count(F.when(F.col("qualifying"), F.lit(1))).alias("qualifying"),
-        F.max("event_us").alias("file_max_us"),
+    qualifying, late_rows and watermark_after.
+
+    The lines are scanned once, into counts per file and window end (one row
+    per file and window its trips fall in, plus one for the rest of its
+    lines). Everything after that works on those small tables.
+    """
+    per_window = _airport_lines(lines, size).groupBy("source_file", "window_end_us").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count(F.when(F.col("valid"), F.lit(1))).alias("n_valid"),
+        F.count(F.when(F.col("qualifying"), F.lit(1))).alias("n_qualifying"),
+        F.max("event_us").alias("max_event_us"),
     )
-    ordered = row_number(feed_files.select("file_name", "arrived_at"), ["arrived_at", "file_name"], "batch_no")
-    files = ordered.join(per_file, ordered.file_name == per_file.source_file, "left").select(
+    # Used twice below; checkpointing the small table keeps the lines to one scan.
+    per_window = per_window.checkpoint(eager=True)
+    per_file = per_window.groupBy("source_file").agg(
+        F.sum("n_lines").alias("lines"),
+        F.sum("n_valid").alias("valid_lines"),
+        F.sum("n_qualifying").alias("qualifying"),
+        F.max("max_event_us").alias("file_max_us"),
+    )
+    manifest = feed_files.select("file_name", "arrived_at")
+    files = manifest.join(per_file, manifest.file_name == per_file.source_file, "left").select(
         "file_name",
-        "batch_no",
+        "arrived_at",
         *[F.coalesce(F.col(c), F.lit(0).cast("bigint")).alias(c) for c in ("lines", "valid_lines", "qualifying")],
         "file_max_us",
+        F.lit(1).cast("bigint").alias("_one"),
+    )
+    marked = running_aggregates(
+        files,
+        ["arrived_at", "file_name"],
+        [("_one", "batch_no", "sum", True), ("file_max_us", "watermark_before_us", "max", False)],
     )
-    marked = running_max(files, ["batch_no"], "file_max_us", "watermark_before_us")
-    late = (
-        timed.where("qualifying")
-        .join(marked.select(F.col("file_name").alias("source_file"), "watermark_before_us"), "source_file")
-        .where(F.col("window_end_us") <= F.col("watermark_before_us"))
-        .groupBy("source_file")
-        .agg(F.count(F.lit(1)).alias("late_rows"))
+    windows = per_window.where(F.col("window_end_us").isNotNull()).select(
+        F.col("source_file").alias("file_name"), "window_end_us", "n_qualifying"
     )
+    late = F.when(F.col("window_end_us") <= F.col("watermark_before_us"), F.col("n_qualifying"))
     return (
-        marked.join(late, marked.file_name == late.source_file, "left")
+        marked.join(windows, "file_name", "left")
+        .groupBy("file_name", "batch_no", "lines", "valid_lines", "qualifying", "watermark_before_us", "file_max_us")
+        .agg(F.coalesce(F.sum(late), F.lit(0).cast("bigint")).alias("late_rows"))
         .select(
             "file_name",
             "batch_no",
             "lines",
             "valid_lines",
             "qualifying",
-            F.coalesce("late_rows", F.lit(0).cast("bigint")).alias("late_rows"),
+            "late_rows",
             F.timestamp_micros(F.greatest("watermark_before_us", "file_max_us")).alias("watermark_after"),
         )
     )
