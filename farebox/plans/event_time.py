@@ -7,14 +7,16 @@ whose window ends at or before that watermark is late and left out, while
 out-of-order rows for windows still open count. At the end of the input every
 window is emitted.
 
-The watermark per row is a running maximum in arrival order
-(`farebox.operators.prefix.running_max`), computed slice by slice in
-parallel; everything else is the ordinary report plan over the rows kept.
+The reports need only whether a row is late, which follows from per-window
+minima of seq (`with_late_flag`). Listing late rows with the watermark that
+excluded them needs the watermark itself: a running maximum in arrival
+order (`farebox.operators.prefix.running_max`), computed slice by slice in
+parallel. Everything else is the ordinary report plan over the rows kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.operators import trips as trip_ops
@@ -55,6 +57,28 @@ def with_lateness(trips: DataFrame, report: str, delay_seconds: int = 0) -> Data
     )
 
 
+def with_late_flag(trips: DataFrame, report: str) -> DataFrame:
+    """Qualifying trips with `window_start` and `late`, without computing watermarks.
+
+    A row is late exactly when some qualifying row that arrived earlier has
+    an event time at or after the row's window end, that is, lies in a later
+    window. So it suffices to know, per window, the smallest seq of any
+    qualifying row in the windows after it: one aggregate to a row per
+    window, a suffix minimum over that small table (bounded by the time span
+    covered, not by the number of trips) and a join back, which adaptive
+    execution broadcasts once the window table's real size is known.
+    """
+    timed = trip_ops.with_window(trip_ops.with_event_time(qualifying_trips(trips, report)), WINDOWS[report])
+    per_window = timed.groupBy("window_start").agg(F.min("seq").alias("_first_seq"))
+    after = Window.orderBy(F.col("window_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    thresholds = per_window.select("window_start", F.min("_first_seq").over(after).alias("_first_seq_after"))
+    return (
+        timed.join(thresholds, "window_start", "left")
+        .withColumn("late", F.coalesce(F.col("seq") > F.col("_first_seq_after"), F.lit(False)))
+        .drop("_first_seq_after")
+    )
+
+
 def late_trips(trips: DataFrame, report: str) -> DataFrame:
     """Each qualifying row dropped as late, with its window and the watermark that excluded it."""
     return (
@@ -66,7 +90,7 @@ def late_trips(trips: DataFrame, report: str) -> DataFrame:
 
 def event_time_report(trips: DataFrame, report: str) -> DataFrame:
     """`report` over the qualifying rows that are not late."""
-    kept = with_lateness(trips, report).where(~F.col("late"))
+    kept = with_late_flag(trips, report).where(~F.col("late")).drop("event_time", "window_start", "window_end", "late")
     if report == "airport":
         return reports.airport_report(kept)
     return reports.long_trip_report(kept)

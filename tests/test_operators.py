@@ -128,3 +128,34 @@ def test_report_is_independent_of_partitioning(spark, sf0001, partitions):
     base = sorted(map(tuple, reports.airport_report(trips).collect()))
     shuffled = trips.repartition(partitions).sortWithinPartitions("pickup_ts")
     assert sorted(map(tuple, reports.airport_report(shuffled).collect())) == base
+
+
+@settings(max_examples=6, deadline=None)
+@given(
+    minutes=st.lists(st.integers(0, 24 * 60), min_size=1, max_size=80),
+    report=st.sampled_from(["airport", "long_trip"]),
+)
+def test_late_flag_agrees_with_watermark(spark, minutes, report):
+    from farebox.plans.event_time import with_late_flag, with_lateness
+
+    # Trips made up for the test: arrival order is list order, pickups jump around one day.
+    rng = random.Random(sum(minutes))
+    rows = [
+        (
+            i * 7,
+            rng.choice([1, 2]),
+            f"2019-11-03 {m // 60 % 24:02d}:{m % 60:02d}:00",
+            rng.choice([10, 25, 40]),
+            rng.choice([1, 2, 3]),
+            rng.choice([1, 2]),
+        )
+        for i, m in enumerate(minutes)
+    ]
+    df = spark.createDataFrame(rows, "seq bigint, vendor_id int, t string, minutes int, passenger_count int, rate_code int")
+    trips = df.selectExpr(
+        "seq", "vendor_id", "cast(t as timestamp_ntz) as pickup_ts",
+        "cast(t as timestamp_ntz) + make_dt_interval(0, 0, minutes, 0) as dropoff_ts", "passenger_count", "rate_code",
+    )
+    by_window = {r.seq: r.late for r in with_late_flag(trips, report).collect()}
+    by_watermark = {r.seq: r.late for r in with_lateness(trips, report).collect()}
+    assert by_window == by_watermark
