@@ -203,3 +203,12 @@ def test_strict_mode_accepts_clean_input(spark, tmp_dir):
     out = os.path.join(tmp_dir, "out")
     jobs.long_trip_report_job(spark, folder, out, on_error="raise")
     assert as_tuples(read_report_csv(spark, out, jobs.LONG_TRIP_REPORT_SCHEMA)) == csv_rows(EXPECTED_LONG_TRIP_EDGES)
+
+
+def test_command_line_runs_batch_job(spark, tmp_dir):
+    from farebox.__main__ import main
+
+    folder = _write_files(os.path.join(tmp_dir, "in"), {"trips.csv": CASE_AIRPORT_EDGES})
+    out = os.path.join(tmp_dir, "out")
+    main(["airport", "--input", folder, "--output", out])
+    assert as_tuples(read_report_csv(spark, out, jobs.AIRPORT_REPORT_SCHEMA)) == csv_rows(EXPECTED_AIRPORT_EDGES)
