@@ -28,6 +28,8 @@ from farebox.session import work_path
 from farebox.sources.tables import TRIP_RECORDS, stream_table
 
 REPORTS = ("airport", "long_trip")
+# Parts of a report's window state (see `stream_settings`).
+STATE_PARTITIONS = 8
 
 
 def report_windows(trips: DataFrame, report: str, watermark_delay: str | None, order_by="seq") -> DataFrame:
@@ -62,6 +64,7 @@ def start_append_report(
     order_by="seq",
     output_format: str = "parquet",
     query_name: str | None = None,
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start `report` over streaming `trips`, appending closed windows to `output_dir`.
 
@@ -81,30 +84,41 @@ def start_append_report(
         writer = writer.option("header", "false").option("quote", "")
     if query_name:
         writer = writer.queryName(query_name)
-    with single_watermark(spark):
+    with stream_settings(spark, state_partitions):
         return writer.start()
 
 
 @contextmanager
-def single_watermark(spark: SparkSession):
-    """Start queries that judge late rows by the watermark of the trigger before.
-
-    By default Spark compares incoming rows with the watermark from two
-    triggers back, so that chained stateful operators see consistent input;
-    a report has one stateful operator, and a row whose window closed at the
-    previous trigger must be dropped, not merged into an emitted window. The
-    setting is captured when the query starts and restored afterwards.
+def stream_settings(spark: SparkSession, state_partitions: int):
+    """Settings a report query captures when it starts; restored afterwards.
+
+    * Late rows are judged by the watermark of the trigger before. By
+      default Spark compares incoming rows with the watermark from two
+      triggers back, so that chained stateful operators see consistent
+      input; a report has one stateful operator, and a row whose window
+      closed at the previous trigger must be dropped, not merged into an
+      emitted window.
+    * The window state is split into `state_partitions` parts. State holds
+      one row per vendor and open window, and partial aggregation leaves at
+      most that many rows per input task to shuffle, so this stays small
+      whatever the input size. Spark records the number in the checkpoint on
+      the first start; restarts keep it.
     """
-    key = "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, "false")
+    wanted = {
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+        "spark.sql.shuffle.partitions": str(state_partitions),
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        if before is None:
-            spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -144,6 +158,7 @@ def start_update_report(
     changes_dir: str,
     checkpoint_dir: str,
     order_by="seq",
+    state_partitions: int = STATE_PARTITIONS,
 ) -> StreamingQuery:
     """Start `report` in update mode, recording each window change in `changes_dir`.
 
@@ -155,13 +170,14 @@ def start_update_report(
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
 
-    return (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(write_changes)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
-        .start()
     )
+    with stream_settings(trips.sparkSession, state_partitions):
+        return writer.start()
 
 
 def latest_versions(changes: DataFrame, report: str) -> DataFrame:
