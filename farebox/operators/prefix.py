@@ -7,7 +7,10 @@ would pull every row into one task. Instead:
 
 1. Range-partition the rows on the order columns and sort each partition.
    Range partitioning samples the keys, so slices are balanced even when the
-   keys are dense in one place. The sorted slices are checkpointed into the
+   keys are dense in one place, and adaptive execution merges neighbouring
+   ranges until each slice is about its advisory partition size (it starts
+   from `spark.sql.adaptive.coalescePartitions.initialPartitionNum`, or the
+   shuffle partition count, which a large input needs set high enough). The sorted slices are checkpointed into the
    shared checkpoint folder: both passes below then see exactly the same
    slices, and a lost executor never forces a re-sort.
 2. Aggregate each slice (one row per slice) and, over that tiny table,
@@ -30,12 +33,6 @@ from pyspark.sql import types as T
 _KINDS = ("max", "sum")
 
 
-def _slices(df: DataFrame, slices: int | None) -> int:
-    if slices:
-        return slices
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 def _cumulative(specs: list[tuple[str, str, str, bool]]):
     """Finishes each slice: `specs` holds (value, out, kind, inclusive) per output."""
 
@@ -83,8 +80,10 @@ def running_aggregates(
     for _, _, kind, _ in specs:
         if kind not in _KINDS:
             raise ValueError(f"kind must be one of {_KINDS}")
-    n = _slices(df, slices)
-    ranged = df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by).checkpoint(eager=True)
+    # Without a fixed count, adaptive execution merges neighbouring ranges up to
+    # its advisory partition size, so slices are sized by bytes, not by setting.
+    ranged = df.repartitionByRange(slices, *order_by) if slices else df.repartitionByRange(*order_by)
+    ranged = ranged.sortWithinPartitions(*order_by).checkpoint(eager=True)
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
     totals = [
         (F.max(value) if kind == "max" else F.sum(value)).alias(f"_total{i}")
