@@ -92,7 +92,7 @@ def start_append_report(
 def stream_settings(spark: SparkSession, state_partitions: int):
     """Settings a report query captures when it starts; restored afterwards.
 
-    * Late rows are judged by the watermark of the trigger before. By
+    * Late rows are compared with the watermark of the trigger before. By
       default Spark compares incoming rows with the watermark from two
       triggers back, so that chained stateful operators see consistent
       input; a report has one stateful operator, and a row whose window
