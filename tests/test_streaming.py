@@ -124,3 +124,28 @@ def test_latest_versions_picks_newest_batch(spark):
     )
     got = as_tuples(table_reports.latest_versions(changes.withColumn("window_start", F.col("window_start")), "long_trip"))
     assert got == [(1, "x", 5, "a", "z"), (2, "x", 7, "b", "y")]
+
+
+def test_progress_replay_matches_a_real_stream(spark, tmp_dir):
+    from farebox.plans.progress import stream_file_progress
+
+    inbox, out, checkpoint = _paths(tmp_dir)
+    for i in range(len(DELIVERIES)):
+        _deliver(inbox, i)
+    query = file_jobs.run_report_job(spark, inbox, out, checkpoint, "airport")
+    dropped = [p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress if p["numInputRows"]]
+
+    lines, manifest = [], []
+    for i, text in enumerate(DELIVERIES):
+        name = f"trips_{i:03d}.csv"
+        manifest.append((name, 1_700_000_000 + i * 60))
+        lines += [(i * 100 + j, name, line) for j, line in enumerate(text.rstrip("\n").split("\n"))]
+    replay = stream_file_progress(
+        spark.createDataFrame(lines, "seq bigint, source_file string, line string"),
+        spark.createDataFrame(manifest, "file_name string, s long").select(
+            "file_name", F.timestamp_seconds("s").alias("arrived_at")
+        ),
+    ).orderBy("batch_no").collect()
+    assert [r.late_rows for r in replay] == dropped == [0, 0, 0, 1, 0]
+    assert [r.lines for r in replay] == [2, 1, 1, 2, 1]
+    assert [r.qualifying for r in replay] == [2, 1, 1, 2, 0]
