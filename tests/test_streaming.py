@@ -149,3 +149,25 @@ def test_progress_replay_matches_a_real_stream(spark, tmp_dir):
     assert [r.late_rows for r in replay] == dropped == [0, 0, 0, 1, 0]
     assert [r.lines for r in replay] == [2, 1, 1, 2, 1]
     assert [r.qualifying for r in replay] == [2, 1, 1, 2, 0]
+
+
+def test_final_watermarks_match_a_real_stream(spark, sf0001, tmp_dir):
+    from farebox.plans.event_time import stream_watermarks
+    from farebox.sources.tables import TRIP_RECORDS, read_trip_records, stream_table
+
+    expected = {
+        r.report: r.watermark_ms for r in stream_watermarks(read_trip_records(spark, sf0001))
+        .select("report", F.unix_millis("watermark").alias("watermark_ms")).collect()
+    }
+    for report in ("airport", "long_trip"):
+        query = table_reports.run_to_end(
+            table_reports.start_append_report(
+                stream_table(spark, sf0001, TRIP_RECORDS),
+                report,
+                os.path.join(tmp_dir, report, "out"),
+                os.path.join(tmp_dir, report, "checkpoint"),
+            )
+        )
+        last = query.recentProgress[-1]["eventTime"]["watermark"]
+        spark_ms = spark.sql(f"SELECT unix_millis(to_timestamp('{last}')) AS ms").first().ms
+        assert spark_ms == expected[report]
