@@ -17,9 +17,14 @@ from pyspark.sql import SparkSession
 
 def shared_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder, as a URI or path."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
-        if not spark.sparkContext.master.startswith("local"):
+        try:
+            base = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            base = None
+    if not base:
+        if not spark.conf.get("spark.master", "").startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
         base = tempfile.mkdtemp(prefix="farebox-")
         spark.sparkContext.setCheckpointDir(base)
