@@ -159,13 +159,18 @@ def start_update_report(
     checkpoint_dir: str,
     order_by="seq",
     state_partitions: int = STATE_PARTITIONS,
+    watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Start `report` in update mode, recording each window change in `changes_dir`.
 
     Each micro-batch's changed rows are written under their batch id
     (overwriting that batch's folder on a retry, so replays never duplicate).
+    Without `watermark_delay` every window stays in state and nothing is
+    dropped; a never-ending stream should pass a delay, after which windows
+    older than the watermark leave the state and their late rows are dropped.
     """
-    rows = format_report(report_windows(trips, report, None, order_by), report, keep=("window_start",))
+    windows = report_windows(trips, report, watermark_delay, order_by)
+    rows = format_report(windows, report, keep=("window_start",))
 
     def write_changes(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{changes_dir}/batch_id={batch_id}")
