@@ -6,14 +6,18 @@ earlier output. Arrival order comes from the scan itself (file name, split,
 row), so no line numbering pass is needed.
 
 Bad lines are skipped by default (on_error="drop"). In strict mode
-(on_error="raise") every line is checked before anything is written,
-including lines the report's filter would discard; the first unusable line
-found fails the job and the output path is left untouched.
+(on_error="raise") every line is checked, including lines the report's
+filter would discard, in the same single pass that computes the report; if
+any is unusable the job fails naming the first one, before anything is
+written, and the output path is left untouched.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from farebox.functions import fields as fld
 from farebox.operators import decode
@@ -28,23 +32,74 @@ LONG_TRIP_REPORT_SCHEMA = "vendor_id INT, pickup_day STRING, trips BIGINT, first
 
 
 def decoded_trips(spark: SparkSession, input_path: str, used: tuple[int, ...], on_error: str) -> DataFrame:
-    """Trips decoded from the files under `input_path`, with their arrival-order columns."""
+    """Trips decoded from the files under `input_path`, with their arrival-order columns.
+
+    With on_error="raise" this checks every line first (a separate scan); the
+    report jobs below fold that check into their single pass instead.
+    """
     lines = scan_line_splits(spark, input_path)
     return decode.decode_trips(
         lines, used=used, on_error=on_error, keep=tuple(ARRIVAL_ORDER), locate=("source_file",)
     )
 
 
+def _report_job(
+    spark: SparkSession,
+    input_path: str,
+    output_path: str,
+    used: tuple[int, ...],
+    report: Callable[..., DataFrame],
+    on_error: str,
+) -> None:
+    """Scan, decode, report and write, reading every input line once.
+
+    In strict mode the scan also observes how many lines are unusable and
+    which one arrived first. The small report is checkpointed (which runs the
+    scan), the observation is checked, and only then is anything written, so
+    a bad line leaves the output path untouched.
+    """
+    if on_error not in decode.ON_ERROR:
+        raise ValueError(f"on_error must be one of {decode.ON_ERROR}, not {on_error!r}")
+    lines = scan_line_splits(spark, input_path)
+    decoded = decode.decode_columns(lines, used, keep=(*ARRIVAL_ORDER, "line"))
+    observation = None
+    if on_error == "raise":
+        observation = Observation("unusable trip lines")
+        bad = ~F.col("valid")
+        arrival = F.struct(*[F.col(c) for c in ARRIVAL_ORDER])
+        decoded = decoded.observe(
+            observation,
+            F.count(F.when(bad, F.lit(1))).alias("unusable"),
+            F.min_by(F.when(bad, F.struct("source_file", "line")), F.when(bad, arrival)).alias("first"),
+        )
+    trips = decode.keep_rows(decoded.drop("line"), "valid")
+    rows = report(trips, order_by=ARRIVAL_ORDER)
+    if observation is not None:
+        rows = rows.checkpoint(eager=True)
+        seen = observation.get
+        if seen["unusable"]:
+            first = seen["first"]
+            problem = (
+                spark.createDataFrame([(first["line"],)], "line string")
+                .select(fld.first_problem(fld.split_fields(F.col("line")), used).alias("p"))
+                .first()
+                .p
+            )
+            raise decode.InvalidTripLineError(
+                f"{seen['unusable']} unusable trip line(s); first in {first['source_file']}: "
+                f"{problem}: {first['line'][:120]!r}"
+            )
+    write_report_csv(rows, output_path)
+
+
 def airport_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop") -> None:
     """Hourly airport report from trip files under `input_path` to one CSV file at `output_path`."""
-    trips = decoded_trips(spark, input_path, fld.AIRPORT_FIELDS, on_error)
-    write_report_csv(reports.airport_report(trips, order_by=ARRIVAL_ORDER), output_path)
+    _report_job(spark, input_path, output_path, fld.AIRPORT_FIELDS, reports.airport_report, on_error)
 
 
 def long_trip_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop") -> None:
     """Three-hourly long-trip report from trip files under `input_path` to one CSV file."""
-    trips = decoded_trips(spark, input_path, fld.LONG_TRIP_FIELDS, on_error)
-    write_report_csv(reports.long_trip_report(trips, order_by=ARRIVAL_ORDER), output_path)
+    _report_job(spark, input_path, output_path, fld.LONG_TRIP_FIELDS, reports.long_trip_report, on_error)
 
 
 def run_sink_report_csv(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
