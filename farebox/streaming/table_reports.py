@@ -29,7 +29,7 @@ from farebox.sources.tables import TRIP_RECORDS, stream_table
 
 REPORTS = ("airport", "long_trip")
 # Parts of a report's window state (see `stream_settings`).
-STATE_PARTITIONS = 8
+STATE_PARTITIONS = 2
 
 
 def report_windows(trips: DataFrame, report: str, watermark_delay: str | None, order_by="seq") -> DataFrame:
