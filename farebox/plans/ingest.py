@@ -47,9 +47,9 @@ def invalid_lines_by_file(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_table(df: DataFrame, path: str) -> None:
-    """Write `df` as Parquet at `path`, replacing what is there."""
-    df.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
+    """Write `df` as Parquet at `path`; by default `path` must not exist yet."""
+    df.write.mode(mode).parquet(path)
 
 
 def run_split_trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
