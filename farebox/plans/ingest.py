@@ -87,12 +87,14 @@ def run_invalid_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
 _PARTS = "string_split(line, ',')"
 
 
-def _int_sql(index: int) -> str:
+def int_sql(index: int) -> str:
+    """DuckDB: integer at 0-based `index` of column `line`, null when absent or malformed."""
     piece = f"{_PARTS}[{index + 1}]"
     return f"CASE WHEN regexp_full_match({piece}, '[+-]?[0-9]+') THEN TRY_CAST({piece} AS INTEGER) END"
 
 
-def _time_sql(index: int) -> str:
+def time_sql(index: int) -> str:
+    """DuckDB: wall-clock time at 0-based `index` of column `line`, null when absent or malformed."""
     piece = f"{_PARTS}[{index + 1}]"
     return (
         f"CASE WHEN regexp_full_match({piece}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}') "
@@ -100,9 +102,10 @@ def _time_sql(index: int) -> str:
     )
 
 
-def _valid_sql(used: tuple[int, ...]) -> str:
+def valid_sql(used: tuple[int, ...]) -> str:
+    """DuckDB: true when every field in `used` decodes."""
     return " AND ".join(
-        f"({_time_sql(i) if i in fld.TIME_FIELDS else _int_sql(i)}) IS NOT NULL" for i in used
+        f"({time_sql(i) if i in fld.TIME_FIELDS else int_sql(i)}) IS NOT NULL" for i in used
     )
 
 
@@ -114,32 +117,32 @@ FROM trip_lines
 """
 
 DECODE_INT_FIELDS_SQL = f"""
-SELECT seq, {_int_sql(0)} AS vendor_id, {_int_sql(3)} AS passenger_count, {_int_sql(5)} AS rate_code
+SELECT seq, {int_sql(0)} AS vendor_id, {int_sql(3)} AS passenger_count, {int_sql(5)} AS rate_code
 FROM trip_lines
 """
 
 DECODE_TIME_FIELDS_SQL = f"""
-SELECT seq, {_time_sql(1)} AS pickup_ts, {_time_sql(2)} AS dropoff_ts
+SELECT seq, {time_sql(1)} AS pickup_ts, {time_sql(2)} AS dropoff_ts
 FROM trip_lines
 """
 
 DECODE_TRIPS_SQL = f"""
-SELECT seq, source_file, {_int_sql(0)} AS vendor_id, {_time_sql(1)} AS pickup_ts, {_time_sql(2)} AS dropoff_ts,
-       {_int_sql(3)} AS passenger_count, {_int_sql(5)} AS rate_code
+SELECT seq, source_file, {int_sql(0)} AS vendor_id, {time_sql(1)} AS pickup_ts, {time_sql(2)} AS dropoff_ts,
+       {int_sql(3)} AS passenger_count, {int_sql(5)} AS rate_code
 FROM trip_lines
-WHERE {_valid_sql(fld.AIRPORT_FIELDS)}
+WHERE {valid_sql(fld.AIRPORT_FIELDS)}
 """
 
 INVALID_TRIP_LINES_SQL = f"""
-SELECT seq, source_file, line, NOT ({_valid_sql(fld.LONG_TRIP_FIELDS)}) AS bad_for_long_trip
+SELECT seq, source_file, line, NOT ({valid_sql(fld.LONG_TRIP_FIELDS)}) AS bad_for_long_trip
 FROM trip_lines
-WHERE NOT ({_valid_sql(fld.AIRPORT_FIELDS)})
+WHERE NOT ({valid_sql(fld.AIRPORT_FIELDS)})
 """
 
 INVALID_LINES_BY_FILE_SQL = f"""
 SELECT source_file, count(*) AS lines,
-       count(*) FILTER (WHERE NOT ({_valid_sql(fld.AIRPORT_FIELDS)})) AS invalid_airport,
-       count(*) FILTER (WHERE NOT ({_valid_sql(fld.LONG_TRIP_FIELDS)})) AS invalid_long_trip
+       count(*) FILTER (WHERE NOT ({valid_sql(fld.AIRPORT_FIELDS)})) AS invalid_airport,
+       count(*) FILTER (WHERE NOT ({valid_sql(fld.LONG_TRIP_FIELDS)})) AS invalid_long_trip
 FROM trip_lines
 GROUP BY source_file
 """

@@ -107,8 +107,8 @@ def _progress_sql() -> str:
     from farebox.plans import ingest
 
     decoded = ingest.DECODE_TRIPS_SQL.replace(
-        "WHERE " + ingest._valid_sql(fld.AIRPORT_FIELDS), ""
-    ).replace("SELECT seq, source_file,", f"SELECT seq, source_file, ({ingest._valid_sql(fld.AIRPORT_FIELDS)}) AS valid,")
+        "WHERE " + ingest.valid_sql(fld.AIRPORT_FIELDS), ""
+    ).replace("SELECT seq, source_file,", f"SELECT seq, source_file, ({ingest.valid_sql(fld.AIRPORT_FIELDS)}) AS valid,")
     return f"""
 WITH trip_records AS ({decoded}),
 timed AS (
