@@ -5,15 +5,17 @@ text reader splits large files across tasks and does not number lines, so
 order is recovered from the scan itself:
 
 * each split of a file is identified by the file path and the split's byte
-  offset (`_metadata.file_block_start`), and a split is always read whole by
-  one task;
-* `monotonically_increasing_id()` rises line by line within a task, so
-  (file name, path, split offset, id) orders every line of the input.
-
-That key needs no shuffle. Exact 1-based line numbers (`scan_lines`) add one
-small aggregate: lines per split, summed over the earlier splits of the same
-file, joined back on the split. Streams cannot use ids, so `stream_lines`
-reads each new file whole and numbers its lines with `posexplode`.
+  offset (`_metadata.file_block_start`), and a split is always read whole,
+  in line order, by one task;
+* a row id that rises line by line within the task then orders the lines of
+  each split. Batch scans use `monotonically_increasing_id()`; streams, which
+  reject it, count rows per task in a vectorised UDF (a retried task re-reads
+  its split in the same order, so the count is reproducible).
+
+So (file name, path, split offset, row id) orders every line with no shuffle
+and no file is ever read whole. Exact 1-based line numbers (`scan_lines`)
+add one small aggregate: lines per split, summed over the earlier splits of
+the same file, joined back on the split.
 
 Line breaks follow the text reader: "\\n", "\\r\\n" or "\\r"; a break at the
 very end of a file does not start an extra empty line.
@@ -21,15 +23,14 @@ very end of a file does not start an extra empty line.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-# Columns that order the lines of a batch scan (see `scan_line_splits`).
+# Columns that order the lines of a scan or stream (file, split, row in split).
 ARRIVAL_ORDER = ["source_file", "_path", "_split", "_row"]
-# Columns that order the lines of a stream (see `stream_lines`).
-STREAM_ARRIVAL_ORDER = ["source_file", "line_no"]
-
-_BREAK = r"\r\n|\n|\r"
+STREAM_ARRIVAL_ORDER = ARRIVAL_ORDER
 
 
 def scan_line_splits(spark: SparkSession, path: str) -> DataFrame:
@@ -71,26 +72,42 @@ def scan_lines(spark: SparkSession, path: str) -> DataFrame:
     return number_lines(scan_line_splits(spark, path))
 
 
-def explode_lines(files: DataFrame, text_col: str = "value", name_col: str = "source_file") -> DataFrame:
-    """One row per line of whole-file texts: `name_col`, 1-based line_no, line."""
-    text = F.col(text_col)
-    body = F.regexp_replace(text, r"(\r\n|\n|\r)\z", "")
-    pieces = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, _BREAK, -1))
-    return files.select(name_col, F.posexplode(pieces).alias("_pos", "line")).select(
-        name_col, (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line"
-    )
+def task_row_position() -> Column:
+    """Position of each row within its task: 0, 1, 2, ... in reading order.
+
+    Evaluated in Arrow batches, which arrive in the task's row order; the
+    count carries over from one batch to the next and starts again in every
+    task (keyed by task attempt). Marked nondeterministic so that the
+    optimizer keeps it next to the scan.
+    """
+    counts: dict[int, int] = {}
+
+    @F.pandas_udf("long")
+    def position(anchor: pd.Series) -> pd.Series:
+        task = TaskContext.get().taskAttemptId()
+        start = counts.pop(task, 0)
+        counts.clear()
+        counts[task] = start + len(anchor)
+        return pd.Series(range(start, start + len(anchor)), dtype="int64")
+
+    return position.asNondeterministic()(F.col("_metadata.file_block_start"))
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming lines of files landing in `path`: source_file, line_no and line.
+    """Streaming lines of files landing in `path`, with the columns of `ARRIVAL_ORDER` and `line`.
 
     Files are taken oldest first by modification time, `files_per_trigger`
-    at a time; each is read whole and split into numbered lines.
+    at a time, and read in splits like a batch scan.
     """
-    files = (
+    return (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
-        .text(path, wholetext=True)
-        .select(F.col("_metadata.file_name").alias("source_file"), "value")
+        .text(path)
+        .select(
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("_metadata.file_block_start").alias("_split"),
+            task_row_position().alias("_row"),
+            F.col("value").alias("line"),
+        )
     )
-    return explode_lines(files)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from farebox.operators.prefix import row_number, running_aggregate
 from farebox.operators.windows import window_summary
 from farebox.sources.report_csv import read_report_csv, write_report_csv
-from farebox.sources.text_files import explode_lines, scan_line_splits, scan_lines
+from farebox.sources.text_files import scan_line_splits, scan_lines
 
 
 def _fold(rows, kind, inclusive):
@@ -91,12 +91,6 @@ def test_scan_lines_numbers_lines_across_splits(spark, tmp_dir):
     assert got == expected
 
 
-def test_explode_lines_matches_reader_rules(spark):
-    texts = [("a", "x\r\ny\n"), ("b", ""), ("c", "\n"), ("d", "p\rq\r"), ("e", "one")]
-    got = sorted(tuple(r) for r in explode_lines(spark.createDataFrame(texts, "source_file string, value string")).collect())
-    assert got == [("a", 1, "x"), ("a", 2, "y"), ("c", 1, ""), ("d", 1, "p"), ("d", 2, "q"), ("e", 1, "one")]
-
-
 def test_report_csv_single_file_replaced(spark, tmp_dir):
     path = os.path.join(tmp_dir, "report")
     schema = "vendor_id INT, first_pickup STRING, last_dropoff STRING, passengers BIGINT"

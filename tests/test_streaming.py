@@ -171,3 +171,27 @@ def test_final_watermarks_match_a_real_stream(spark, sf0001, tmp_dir):
         last = query.recentProgress[-1]["eventTime"]["watermark"]
         spark_ms = spark.sql(f"SELECT unix_millis(to_timestamp('{last}')) AS ms").first().ms
         assert spark_ms == expected[report]
+
+
+def test_stream_reads_large_files_in_splits(spark, tmp_dir):
+    # One made-up file of 3,000 airport trips in a single hour, pickups running
+    # backwards in time, so first and last depend on arrival order across splits.
+    inbox, out, checkpoint = _paths(tmp_dir)
+    os.makedirs(inbox)
+    lines = [
+        f"1,2019-06-01 00:{59 - i % 60:02d}:{i % 60:02d},2019-06-01 01:{i % 60:02d}:00,2,x,2,{'pad' * (i % 40)}"
+        for i in range(3000)
+    ]
+    with open(os.path.join(inbox, "big.csv"), "w") as text:
+        text.write("\n".join(lines) + "\n")
+    with open(os.path.join(inbox, "later.csv"), "w") as text:
+        text.write("1,2019-06-01 03:00:00,2019-06-01 03:30:00,2,x,2\n")
+    os.utime(os.path.join(inbox, "big.csv"), (1_700_000_000, 1_700_000_000))
+    os.utime(os.path.join(inbox, "later.csv"), (1_700_000_060, 1_700_000_060))
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8192")
+    try:
+        file_jobs.run_report_job(spark, inbox, out, checkpoint, "airport")
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    first, last = lines[0].split(","), lines[-1].split(",")
+    assert as_tuples(file_jobs.read_job_output(spark, out, "airport")) == [(1, first[1], last[2], 6000)]
