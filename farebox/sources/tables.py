@@ -40,16 +40,23 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_FILES)
 
 
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Streaming DataFrame over the files of table `name`.
 
-    File streams need a fixed schema; it is taken from the table itself. The
-    scan is restricted to that table's files so sibling tables in the same
-    folder are never picked up.
+    File streams need a fixed schema; it is taken from the table itself. A
+    table stored as a folder of part files is streamed from that folder; a
+    table stored as one file is streamed from `data_dir`, restricted to that
+    file so sibling tables are never picked up.
     """
-    schema = read_table(spark, data_dir, name).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{name}.parquet")
-        .parquet(data_dir)
-    )
+    path = table_path(data_dir, name)
+    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    if _is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

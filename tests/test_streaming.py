@@ -195,3 +195,19 @@ def test_stream_reads_large_files_in_splits(spark, tmp_dir):
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     first, last = lines[0].split(","), lines[-1].split(",")
     assert as_tuples(file_jobs.read_job_output(spark, out, "airport")) == [(1, first[1], last[2], 6000)]
+
+
+def test_table_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_dir):
+    from farebox.sources.tables import TRIP_RECORDS, read_trip_records, stream_table
+
+    folder = os.path.join(tmp_dir, "tables")
+    read_trip_records(spark, sf0001).repartition(3).write.parquet(os.path.join(folder, "trip_records.parquet"))
+    single = table_reports.run_stream_report(
+        spark, stream_table(spark, sf0001, TRIP_RECORDS), "airport", "single",
+        os.path.join(tmp_dir, "a"), os.path.join(tmp_dir, "ca"),
+    )
+    parts = table_reports.run_stream_report(
+        spark, stream_table(spark, folder, TRIP_RECORDS), "airport", "parts",
+        os.path.join(tmp_dir, "b"), os.path.join(tmp_dir, "cb"),
+    )
+    assert as_tuples(parts) == as_tuples(single) and len(as_tuples(parts)) > 0
