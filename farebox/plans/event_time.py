@@ -97,18 +97,22 @@ def event_time_report(trips: DataFrame, report: str) -> DataFrame:
 
 
 def run_airport_report_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport report over trip_records with per-record late rows left out."""
     return event_time_report(read_trip_records(spark, data_dir), "airport")
 
 
 def run_long_trip_report_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long-trip report over trip_records with per-record late rows left out."""
     return event_time_report(read_trip_records(spark, data_dir), "long_trip")
 
 
 def run_late_airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Airport trips of trip_records dropped as late, with their watermark."""
     return late_trips(read_trip_records(spark, data_dir), "airport")
 
 
 def run_late_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Long trips of trip_records dropped as late, with their watermark."""
     return late_trips(read_trip_records(spark, data_dir), "long_trip")
 
 
@@ -129,6 +133,7 @@ def stream_watermarks(trips: DataFrame) -> DataFrame:
 
 
 def run_stream_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Final watermark of each report over trip_records."""
     return stream_watermarks(read_trip_records(spark, data_dir))
 
 

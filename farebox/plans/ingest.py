@@ -53,14 +53,17 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
 
 
 def run_split_trip_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First six positional fields of every line of trip_lines."""
     return decode.split_fields(read_trip_lines(spark, data_dir))
 
 
 def run_decode_int_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Integer fields of every line of trip_lines."""
     return decode_int_fields(read_trip_lines(spark, data_dir))
 
 
 def run_decode_time_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Time fields of every line of trip_lines."""
     return decode_time_fields(read_trip_lines(spark, data_dir))
 
 
@@ -79,6 +82,7 @@ def run_invalid_trip_lines(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def run_invalid_lines_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivered file, lines each report would reject."""
     return invalid_lines_by_file(read_trip_lines(spark, data_dir))
 
 

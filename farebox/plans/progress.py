@@ -98,6 +98,7 @@ def stream_file_progress(lines: DataFrame, feed_files: DataFrame, size: str = AI
 
 
 def run_stream_file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file progress of the streaming airport report over trip_lines and feed_files."""
     return stream_file_progress(read_trip_lines(spark, data_dir), read_feed_files(spark, data_dir))
 
 

@@ -65,34 +65,42 @@ def filter_long_trips(trips: DataFrame, **options) -> DataFrame:
 
 
 def run_trip_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole wall-clock minutes of every trip in trip_records."""
     return trip_minutes(read_trip_records(spark, data_dir))
 
 
 def run_pickup_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Local pickup date of every trip in trip_records."""
     return pickup_day(read_trip_records(spark, data_dir))
 
 
 def run_assign_event_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Event-time instant of every trip in trip_records."""
     return assign_event_time(read_trip_records(spark, data_dir))
 
 
 def run_tumble_1h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-hour window of every trip in trip_records."""
     return tumble(read_trip_records(spark, data_dir), "1 hour")
 
 
 def run_tumble_3h(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three-hour window of every trip in trip_records."""
     return tumble(read_trip_records(spark, data_dir), "3 hours")
 
 
 def run_format_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pickup and drop-off text of every trip in trip_records."""
     return format_times(read_trip_records(spark, data_dir))
 
 
 def run_filter_airport_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of trip_records that feed the airport report."""
     return filter_airport_trips(read_trip_records(spark, data_dir))
 
 
 def run_filter_long_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trips of trip_records that feed the long-trip report."""
     return filter_long_trips(read_trip_records(spark, data_dir))
 
 

@@ -32,7 +32,7 @@ REPORTS = ("airport", "long_trip")
 STATE_PARTITIONS = 2
 
 
-def report_windows(trips: DataFrame, report: str, watermark_delay: str | None, order_by="seq") -> DataFrame:
+def report_windows(trips: DataFrame, report: str, watermark_delay: str | None, order_by: str | list[str] = "seq") -> DataFrame:
     """Typed windows of `report` ('airport' or 'long_trip') over `trips`."""
     if report == "airport":
         return reports.airport_windows(trips, order_by=order_by, watermark_delay=watermark_delay)
@@ -61,7 +61,7 @@ def start_append_report(
     output_dir: str,
     checkpoint_dir: str,
     watermark_delay: str = "0 seconds",
-    order_by="seq",
+    order_by: str | list[str] = "seq",
     output_format: str = "parquet",
     query_name: str | None = None,
     state_partitions: int = STATE_PARTITIONS,
@@ -137,7 +137,7 @@ def run_stream_report(
     output_dir: str | None = None,
     checkpoint_dir: str | None = None,
     watermark_delay: str = "0 seconds",
-    order_by="seq",
+    order_by: str | list[str] = "seq",
 ) -> DataFrame:
     """Run `report` over streaming `trips` to the end of the available input.
 
@@ -157,7 +157,7 @@ def start_update_report(
     report: str,
     changes_dir: str,
     checkpoint_dir: str,
-    order_by="seq",
+    order_by: str | list[str] = "seq",
     state_partitions: int = STATE_PARTITIONS,
     watermark_delay: str | None = None,
 ) -> StreamingQuery:
