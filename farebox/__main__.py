@@ -32,6 +32,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--strict", action="store_true", help="fail on any unusable line instead of skipping it")
     parser.add_argument("--checkpoint", help="progress folder of a streaming job")
     parser.add_argument("--delay", default="0 seconds", help="lateness allowed by a streaming job")
+    parser.add_argument("--files-per-trigger", type=int, default=1, help="files a streaming job reads per trigger")
     args = parser.parse_args(argv)
 
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
@@ -40,7 +41,9 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")
-        file_jobs.run_report_job(spark, args.input, args.output, args.checkpoint, STREAM[args.job], args.delay)
+        file_jobs.run_report_job(
+            spark, args.input, args.output, args.checkpoint, STREAM[args.job], args.delay, args.files_per_trigger
+        )
 
 
 if __name__ == "__main__":
