@@ -211,3 +211,13 @@ def test_table_stream_reads_a_folder_of_part_files(spark, sf0001, tmp_dir):
         os.path.join(tmp_dir, "b"), os.path.join(tmp_dir, "cb"),
     )
     assert as_tuples(parts) == as_tuples(single) and len(as_tuples(parts)) > 0
+
+
+def test_command_line_runs_stream_job(spark, tmp_dir):
+    from farebox.__main__ import main
+
+    inbox, out, checkpoint = _paths(tmp_dir)
+    for i in range(len(DELIVERIES)):
+        _deliver(inbox, i)
+    main(["stream-airport", "--input", inbox, "--output", out, "--checkpoint", checkpoint])
+    assert as_tuples(file_jobs.read_job_output(spark, out, "airport")) == csv_rows(APPEND_EXPECTED)
