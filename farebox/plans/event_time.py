@@ -37,7 +37,7 @@ def qualifying_trips(trips: DataFrame, report: str) -> DataFrame:
 
 
 def with_lateness(trips: DataFrame, report: str, delay_seconds: int = 0) -> DataFrame:
-    """Qualifying trips with `window_start`, `window_end`, `watermark` and `late`.
+    """Qualifying trips (seq, vendor_id, pickup_ts) with `window_start`, `window_end`, `watermark` and `late`.
 
     `watermark` is the largest event time of earlier qualifying rows minus
     `delay_seconds` (null before the first one); `late` is true when the
@@ -45,8 +45,7 @@ def with_lateness(trips: DataFrame, report: str, delay_seconds: int = 0) -> Data
     """
     timed = trip_ops.with_window(trip_ops.with_event_time(qualifying_trips(trips, report)), WINDOWS[report])
     timed = timed.select(
-        "seq", "vendor_id", "pickup_ts", "dropoff_ts", "passenger_count", "rate_code",
-        "window_start", "window_end", F.unix_micros("event_time").alias("_event_us"),
+        "seq", "vendor_id", "pickup_ts", "window_start", "window_end", F.unix_micros("event_time").alias("_event_us")
     )
     marked = running_max(timed, ["seq"], "_event_us", "_watermark_us")
     watermark = F.timestamp_micros(F.col("_watermark_us") - F.lit(delay_seconds * 1_000_000))
