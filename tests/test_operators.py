@@ -153,3 +153,49 @@ def test_late_flag_agrees_with_watermark(spark, minutes, report):
     by_window = {r.seq: r.late for r in with_late_flag(trips, report).collect()}
     by_watermark = {r.seq: r.late for r in with_lateness(trips, report).collect()}
     assert by_window == by_watermark
+
+
+def _reader_lines(data: str) -> list[str]:
+    # The text reader's rules: "\n", "\r\n" or "\r" end a line; a break at the
+    # very end does not start another line.
+    out, current, i = [], [], 0
+    while i < len(data):
+        ch = data[i]
+        if ch in "\r\n":
+            out.append("".join(current))
+            current = []
+            i += 2 if data[i : i + 2] == "\r\n" else 1
+        else:
+            current.append(ch)
+            i += 1
+    if current:
+        out.append("".join(current))
+    return out
+
+
+@settings(max_examples=5, deadline=None)
+@given(
+    files=st.lists(
+        st.lists(st.tuples(st.integers(0, 300), st.sampled_from(["\n", "\r\n", "\r"])), min_size=0, max_size=60),
+        min_size=1,
+        max_size=3,
+    ),
+    split_bytes=st.sampled_from([512, 1024, 4096]),
+)
+def test_scan_lines_matches_reader_rules(spark, files, split_bytes):
+    import tempfile
+
+    folder = tempfile.mkdtemp(prefix="farebox-lines-")
+    expected = {}
+    for n, spec in enumerate(files):
+        # Made-up file contents: numbered lines of varying length and line breaks.
+        data = "".join(f"{n}:{i}:{'z' * length}{brk}" for i, (length, brk) in enumerate(spec))
+        _write(folder, f"file{n}.txt", data.encode())
+        for i, line in enumerate(_reader_lines(data)):
+            expected[(f"file{n}.txt", i + 1)] = line
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split_bytes))
+    try:
+        got = {(r.source_file, r.line_no): r.line for r in scan_lines(spark, folder).collect()}
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert got == expected
