@@ -106,9 +106,11 @@ def run_stream_file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
 # event time rule are those of ingest.DECODE_TRIPS_SQL and
 # reports.TIMED_TRIP_RECORDS_SQL.
 def _progress_sql() -> str:
-    decoded = ingest.DECODE_TRIPS_SQL.replace(
-        "WHERE " + ingest.valid_sql(fld.AIRPORT_FIELDS), ""
-    ).replace("SELECT seq, source_file,", f"SELECT seq, source_file, ({ingest.valid_sql(fld.AIRPORT_FIELDS)}) AS valid,")
+    decoded = (
+        f"SELECT source_file, ({ingest.valid_sql(fld.AIRPORT_FIELDS)}) AS valid, "
+        f"{ingest.int_sql(0)} AS vendor_id, {ingest.time_sql(1)} AS pickup_ts, "
+        f"{ingest.int_sql(3)} AS passenger_count, {ingest.int_sql(5)} AS rate_code FROM trip_lines"
+    )
     return f"""
 WITH trip_records AS ({decoded}),
 timed AS (
