@@ -212,3 +212,10 @@ def test_command_line_runs_batch_job(spark, tmp_dir):
     out = os.path.join(tmp_dir, "out")
     main(["airport", "--input", folder, "--output", out])
     assert as_tuples(read_report_csv(spark, out, jobs.AIRPORT_REPORT_SCHEMA)) == csv_rows(EXPECTED_AIRPORT_EDGES)
+
+
+def test_strict_decode_of_line_table_names_the_header(spark, sf0001):
+    from farebox.plans import ingest
+
+    with pytest.raises(InvalidTripLineError, match=r"field 0 \(vendor_id\) is malformed"):
+        ingest.run_decode_trips(spark, sf0001, on_error="raise")
