@@ -40,11 +40,21 @@ def read_feed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FEED_FILES)
 
 
-def _is_directory(spark: SparkSession, path: str) -> bool:
+def _status(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory()
+    return fs.getFileStatus(hpath) if fs.exists(hpath) else None
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether `path` exists, on whatever file system it names."""
+    return _status(spark, path) is not None
+
+
+def _is_directory(spark: SparkSession, path: str) -> bool:
+    status = _status(spark, path)
+    return status is not None and status.isDirectory()
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

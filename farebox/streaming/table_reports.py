@@ -25,7 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from farebox.plans import reports
 from farebox.session import work_path
-from farebox.sources.tables import TRIP_RECORDS, stream_table
+from farebox.sources.tables import TRIP_RECORDS, path_exists, stream_table
 
 REPORTS = ("airport", "long_trip")
 # Parts of a report's window state (see `stream_settings`).
@@ -199,6 +199,8 @@ def run_update_report(spark: SparkSession, trips: DataFrame, report: str, name:
     changes_dir = work_path(spark, f"{name}-changes")
     checkpoint_dir = work_path(spark, f"{name}-checkpoint")
     run_to_end(start_update_report(trips, report, changes_dir, checkpoint_dir))
+    if not path_exists(spark, changes_dir):
+        return spark.createDataFrame([], report_schema(report))
     return latest_versions(spark.read.parquet(changes_dir), report)
 
 

@@ -221,3 +221,13 @@ def test_command_line_runs_stream_job(spark, tmp_dir):
         _deliver(inbox, i)
     main(["stream-airport", "--input", inbox, "--output", out, "--checkpoint", checkpoint])
     assert as_tuples(file_jobs.read_job_output(spark, out, "airport")) == csv_rows(APPEND_EXPECTED)
+
+
+def test_update_mode_over_empty_input(spark, tmp_dir):
+    from farebox.sources.tables import stream_table
+
+    folder = os.path.join(tmp_dir, "empty")
+    schema = "seq bigint, vendor_id int, pickup_ts timestamp_ntz, dropoff_ts timestamp_ntz, passenger_count int, rate_code int"
+    spark.createDataFrame([], schema).write.parquet(os.path.join(folder, "trip_records.parquet"))
+    got = table_reports.run_update_report(spark, stream_table(spark, folder, "trip_records"), "airport", "empty")
+    assert got.count() == 0 and got.columns == ["vendor_id", "first_pickup", "last_dropoff", "passengers"]
