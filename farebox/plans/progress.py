@@ -25,13 +25,16 @@ from farebox.operators import decode
 from farebox.operators import trips as trip_ops
 from farebox.operators.prefix import running_aggregates
 from farebox.plans import ingest
-from farebox.plans.reports import AIRPORT_WINDOW
+from farebox.plans.reports import AIRPORT_WINDOW, LONG_TRIP_WINDOW
 from farebox.sources.tables import read_feed_files, read_trip_lines
 
 
-def _airport_lines(lines: DataFrame, size: str) -> DataFrame:
-    decoded = decode.decode_columns(lines, fld.AIRPORT_FIELDS, keep=("source_file",))
-    qualifying = F.col("valid") & trip_ops.airport_condition()
+def _report_lines(lines: DataFrame, report: str) -> DataFrame:
+    used = fld.AIRPORT_FIELDS if report == "airport" else fld.LONG_TRIP_FIELDS
+    condition = trip_ops.airport_condition() if report == "airport" else trip_ops.long_trip_condition()
+    size = AIRPORT_WINDOW if report == "airport" else LONG_TRIP_WINDOW
+    decoded = decode.decode_columns(lines, used, keep=("source_file",))
+    qualifying = F.col("valid") & condition
     event = times.event_time(F.col("pickup_ts"))
     return decoded.select(
         "source_file",
@@ -42,15 +45,16 @@ def _airport_lines(lines: DataFrame, size: str) -> DataFrame:
     )
 
 
-def stream_file_progress(lines: DataFrame, feed_files: DataFrame, size: str = AIRPORT_WINDOW) -> DataFrame:
+def stream_file_progress(lines: DataFrame, feed_files: DataFrame, report: str = "airport") -> DataFrame:
     """One row per delivered file: file_name, batch_no, lines, valid_lines,
-    qualifying, late_rows and watermark_after.
+    qualifying, late_rows and watermark_after, for the streaming `report`
+    ("airport" or "long_trip"; validity counts the fields that report reads).
 
     The lines are scanned once, into counts per file and window end (one row
     per file and window its trips fall in, plus one for the rest of its
     lines). Everything after that works on those small tables.
     """
-    per_window = _airport_lines(lines, size).groupBy("source_file", "window_end_us").agg(
+    per_window = _report_lines(lines, report).groupBy("source_file", "window_end_us").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count(F.when(F.col("valid"), F.lit(1))).alias("n_valid"),
         F.count(F.when(F.col("qualifying"), F.lit(1))).alias("n_qualifying"),
@@ -99,23 +103,35 @@ def stream_file_progress(lines: DataFrame, feed_files: DataFrame, size: str = AI
 
 def run_stream_file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-file progress of the streaming airport report over trip_lines and feed_files."""
-    return stream_file_progress(read_trip_lines(spark, data_dir), read_feed_files(spark, data_dir))
+    return stream_file_progress(read_trip_lines(spark, data_dir), read_feed_files(spark, data_dir), "airport")
+
+
+def run_stream_long_trip_file_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-file progress of the streaming long-trip report over trip_lines and feed_files."""
+    return stream_file_progress(read_trip_lines(spark, data_dir), read_feed_files(spark, data_dir), "long_trip")
 
 
 # DuckDB statement over the trip_lines and feed_files views. Validity and the
 # event time rule are those of ingest.DECODE_TRIPS_SQL and
 # reports.TIMED_TRIP_RECORDS_SQL.
-def _progress_sql() -> str:
+def _progress_sql(report: str) -> str:
+    used = fld.AIRPORT_FIELDS if report == "airport" else fld.LONG_TRIP_FIELDS
+    size = 3600000 if report == "airport" else 10800000
+    condition = (
+        "vendor_id IS NOT NULL AND passenger_count >= 2 AND rate_code = 2"
+        if report == "airport"
+        else "vendor_id IS NOT NULL AND date_diff('second', pickup_ts, dropoff_ts) >= 1200"
+    )
     decoded = (
-        f"SELECT source_file, ({ingest.valid_sql(fld.AIRPORT_FIELDS)}) AS valid, "
-        f"{ingest.int_sql(0)} AS vendor_id, {ingest.time_sql(1)} AS pickup_ts, "
+        f"SELECT source_file, ({ingest.valid_sql(used)}) AS valid, "
+        f"{ingest.int_sql(0)} AS vendor_id, {ingest.time_sql(1)} AS pickup_ts, {ingest.time_sql(2)} AS dropoff_ts, "
         f"{ingest.int_sql(3)} AS passenger_count, {ingest.int_sql(5)} AS rate_code FROM trip_lines"
     )
     return f"""
 WITH trip_records AS ({decoded}),
 timed AS (
   SELECT *,
-         coalesce(valid, false) AND vendor_id IS NOT NULL AND passenger_count >= 2 AND rate_code = 2 AS qualifying,
+         coalesce(valid, false) AND {condition} AS qualifying,
          CASE WHEN timezone('America/New_York', timezone('UTC', pickup_ts + INTERVAL 4 HOUR)) = pickup_ts
               THEN epoch_ms(pickup_ts) + 4 * 3600000
               ELSE epoch_ms(pickup_ts) + 5 * 3600000 END AS event_ms
@@ -136,7 +152,7 @@ marked AS (
 late AS (
   SELECT t.source_file, count(*) AS late_rows
   FROM timed t JOIN marked m ON t.source_file = m.file_name
-  WHERE t.qualifying AND (t.event_ms // 3600000 + 1) * 3600000 <= m.wm_before
+  WHERE t.qualifying AND (t.event_ms // {size} + 1) * {size} <= m.wm_before
   GROUP BY t.source_file
 )
 SELECT m.file_name, m.batch_no, coalesce(m.lines, 0) AS lines, coalesce(m.valid_lines, 0) AS valid_lines,
@@ -146,4 +162,5 @@ FROM marked m LEFT JOIN late l ON l.source_file = m.file_name
 """
 
 
-STREAM_FILE_PROGRESS_SQL = _progress_sql()
+STREAM_FILE_PROGRESS_SQL = _progress_sql("airport")
+STREAM_LONG_TRIP_FILE_PROGRESS_SQL = _progress_sql("long_trip")

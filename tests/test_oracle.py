@@ -39,6 +39,10 @@ CASES = {
     "late_long_trips": (event_time.run_late_long_trips, event_time.LATE_LONG_TRIPS_SQL),
     "stream_watermarks": (event_time.run_stream_watermarks, event_time.STREAM_WATERMARKS_SQL),
     "stream_file_progress": (progress.run_stream_file_progress, progress.STREAM_FILE_PROGRESS_SQL),
+    "stream_long_trip_file_progress": (
+        progress.run_stream_long_trip_file_progress,
+        progress.STREAM_LONG_TRIP_FILE_PROGRESS_SQL,
+    ),
     "sink_report_csv": (jobs.run_sink_report_csv, reports.AIRPORT_REPORT_SQL),
     "stream_airport_report": (table_reports.run_stream_airport_report, table_reports.STREAM_AIRPORT_REPORT_SQL),
     "stream_long_trip_report": (
