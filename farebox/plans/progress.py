@@ -45,10 +45,15 @@ def _report_lines(lines: DataFrame, report: str) -> DataFrame:
     )
 
 
-def stream_file_progress(lines: DataFrame, feed_files: DataFrame, report: str = "airport") -> DataFrame:
+def stream_file_progress(
+    lines: DataFrame, feed_files: DataFrame, report: str = "airport", watermark_delay_seconds: int = 0
+) -> DataFrame:
     """One row per delivered file: file_name, batch_no, lines, valid_lines,
     qualifying, late_rows and watermark_after, for the streaming `report`
     ("airport" or "long_trip"; validity counts the fields that report reads).
+    `watermark_after` is the latest qualifying event time so far; a row is
+    late when its window ends at or before that of the previous file minus
+    `watermark_delay_seconds`.
 
     The lines are scanned once, into counts per file and window end (one row
     per file and window its trips fall in, plus one for the rest of its
@@ -84,7 +89,8 @@ def stream_file_progress(lines: DataFrame, feed_files: DataFrame, report: str =
     windows = per_window.where(F.col("window_end_us").isNotNull()).select(
         F.col("source_file").alias("file_name"), "window_end_us", "n_qualifying"
     )
-    late = F.when(F.col("window_end_us") <= F.col("watermark_before_us"), F.col("n_qualifying"))
+    threshold = F.col("watermark_before_us") - F.lit(watermark_delay_seconds * 1_000_000)
+    late = F.when(F.col("window_end_us") <= threshold, F.col("n_qualifying"))
     return (
         marked.join(windows, "file_name", "left")
         .groupBy("file_name", "batch_no", "lines", "valid_lines", "qualifying", "watermark_before_us", "file_max_us")

@@ -231,3 +231,28 @@ def test_update_mode_over_empty_input(spark, tmp_dir):
     spark.createDataFrame([], schema).write.parquet(os.path.join(folder, "trip_records.parquet"))
     got = table_reports.run_update_report(spark, stream_table(spark, folder, "trip_records"), "airport", "empty")
     assert got.count() == 0 and got.columns == ["vendor_id", "first_pickup", "last_dropoff", "passengers"]
+
+
+def test_progress_replay_follows_the_delay(spark, tmp_dir):
+    from farebox.plans.progress import stream_file_progress
+
+    chosen = (0, 1, 3)
+    lines, manifest = [], []
+    for i in chosen:
+        name = f"trips_{i:03d}.csv"
+        manifest.append((name, 1_700_000_000 + i * 60))
+        lines += [(i * 100 + j, name, line) for j, line in enumerate(DELIVERIES[i].rstrip("\n").split("\n"))]
+    frames = (
+        spark.createDataFrame(lines, "seq bigint, source_file string, line string"),
+        spark.createDataFrame(manifest, "file_name string, s long").select(
+            "file_name", F.timestamp_seconds("s").alias("arrived_at")
+        ),
+    )
+    for delay, seconds, expected in (("0 seconds", 0, [0, 0, 1]), ("1 hour", 3600, [0, 0, 0])):
+        inbox, out, checkpoint = _paths(os.path.join(tmp_dir, str(seconds)))
+        for i in chosen:
+            _deliver(inbox, i)
+        query = file_jobs.run_report_job(spark, inbox, out, checkpoint, "airport", watermark_delay=delay)
+        dropped = [p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress if p["numInputRows"]]
+        replay = stream_file_progress(*frames, watermark_delay_seconds=seconds).orderBy("batch_no").collect()
+        assert [r.late_rows for r in replay] == dropped == expected
