@@ -1,17 +1,17 @@
-"""Per-file progress of the streaming airport report over delivered files.
-
-The streaming job reads one file per trigger in landing order (ties by
-name). This report states, per file, what that job sees and does: lines
-read, lines it can decode, qualifying airport trips, trips it drops as late
-and its watermark after the file. It is computed as a batch replay so it can
-be run for any delivery history:
-
-* files are numbered in landing order with a parallel running count;
-* per-file line statistics and the file's latest qualifying event time are
-  one aggregation over the lines;
-* the watermark after each file is a running maximum over the files, and a
-  trip is late when its window ends at or before the watermark after the
-  previous file.
+"""Per-file progress of a streaming report over delivered files.
+
+The streaming jobs read one file per trigger in landing order (ties by
+name). This report states, per file, what such a job sees and does: lines
+read, lines it can decode, qualifying trips, trips it drops as late and its
+watermark after the file. It is computed as a batch replay so it can be run
+for any delivery history, for either report:
+
+* one scan of the lines counts them per file and window end;
+* files are numbered in landing order, and the watermark before each file is
+  a running maximum over the files (both one parallel pass over the small
+  per-file table);
+* a trip is late when its window ends at or before the watermark after the
+  previous file, less any allowed delay.
 """
 
 from __future__ import annotations
