@@ -107,3 +107,56 @@ def test_reports_equal_python_fold(spark, seed, n, partitions, zone):
 def test_event_seconds_rule():
     assert datetime.fromtimestamp(_event_seconds(datetime(2019, 3, 10, 2, 30)), timezone.utc).hour == 7
     assert datetime.fromtimestamp(_event_seconds(datetime(2019, 11, 3, 1, 30)), timezone.utc).hour == 5
+
+
+def _random_line(rng: random.Random) -> str:
+    # Made-up trip lines, some deliberately broken.
+    pickup = datetime(2019, 11, 3, 0, 0) + timedelta(seconds=rng.randrange(0, 6 * 3600))
+    dropoff = pickup + timedelta(seconds=rng.choice([-60, 600, 1199, 1200, 2400]))
+    fields = [
+        rng.choice(["1", "2", "4", "", "V2", "+2"]),
+        _text(pickup) if rng.random() > 0.05 else _text(pickup).replace(" ", "T"),
+        _text(dropoff),
+        rng.choice(["1", "2", "3", " 2", "2.0", ""]),
+        "1.5",
+        rng.choice(["1", "2", "2", "5", ""]),
+        "N",
+    ]
+    if rng.random() < 0.05:
+        fields = fields[:3]
+    return ",".join(fields)
+
+
+@settings(max_examples=4, deadline=None)
+@given(seed=st.integers(0, 10**6), files=st.integers(1, 4))
+def test_file_jobs_equal_the_table_path(spark, seed, files):
+    import os
+    import tempfile
+
+    from farebox.functions import fields as fld
+    from farebox.operators import decode
+    from farebox.plans import jobs
+    from farebox.sources.report_csv import read_report_csv
+
+    rng = random.Random(seed)
+    folder = tempfile.mkdtemp(prefix="farebox-prop-")
+    inbox = os.path.join(folder, "in")
+    os.makedirs(inbox)
+    rows, seq = [], 0
+    for n in range(files):
+        lines = [_random_line(rng) for _ in range(rng.randrange(1, 120))]
+        with open(os.path.join(inbox, f"f{n}.csv"), "w") as out:
+            out.write("\n".join(lines) + "\n")
+        for line in lines:
+            rows.append((seq, f"f{n}.csv", line))
+            seq += 1
+    table = spark.createDataFrame(rows, "seq bigint, source_file string, line string")
+    for job, used, report, schema in (
+        (jobs.airport_report_job, fld.AIRPORT_FIELDS, reports.airport_report, jobs.AIRPORT_REPORT_SCHEMA),
+        (jobs.long_trip_report_job, fld.LONG_TRIP_FIELDS, reports.long_trip_report, jobs.LONG_TRIP_REPORT_SCHEMA),
+    ):
+        out = os.path.join(folder, job.__name__)
+        job(spark, inbox, out)
+        from_files = sorted(tuple(r) for r in read_report_csv(spark, out, schema).collect())
+        from_table = sorted(tuple(r) for r in report(decode.decode_trips(table, used=used)).collect())
+        assert from_files == from_table
