@@ -68,3 +68,14 @@ def test_independent_of_session_zone(spark, sf001, session_zone, name):
     session_zone("America/Los_Angeles")
     run, sql = CASES[name]
     assert_same_rows(run(spark, sf001), sql, sf001)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_matches_sql_on_odd_tables(spark, data_root, name):
+    import os
+
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    run, sql = CASES[name]
+    assert_same_rows(run(spark, odd), sql, odd)
