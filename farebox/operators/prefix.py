@@ -30,6 +30,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from farebox.session import checkpointed
+
 _KINDS = ("max", "sum")
 
 
@@ -83,7 +85,7 @@ def running_aggregates(
     # Without a fixed count, adaptive execution merges neighbouring ranges up to
     # its advisory partition size, so slices are sized by bytes, not by setting.
     ranged = df.repartitionByRange(slices, *order_by) if slices else df.repartitionByRange(*order_by)
-    ranged = ranged.sortWithinPartitions(*order_by).checkpoint(eager=True)
+    ranged = checkpointed(ranged.sortWithinPartitions(*order_by))
     ranged = ranged.withColumn("_slice", F.spark_partition_id())
     totals = [
         (F.max(value) if kind == "max" else F.sum(value)).alias(f"_total{i}")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farebox.functions import fields as fld
 from farebox.operators import decode
 from farebox.plans import reports
-from farebox.session import work_path
+from farebox.session import checkpointed, work_path
 from farebox.sources.report_csv import read_report_csv, write_report_csv
 from farebox.sources.tables import read_trip_records
 from farebox.sources.text_files import ARRIVAL_ORDER, scan_line_splits
@@ -75,7 +75,7 @@ def _report_job(
     trips = decode.keep_rows(decoded.drop("line"), "valid")
     rows = report(trips, order_by=ARRIVAL_ORDER)
     if observation is not None:
-        rows = rows.checkpoint(eager=True)
+        rows = checkpointed(rows)
         seen = observation.get
         if seen["unusable"]:
             first = seen["first"]

@@ -26,6 +26,7 @@ from farebox.operators import trips as trip_ops
 from farebox.operators.prefix import running_aggregates
 from farebox.plans import ingest
 from farebox.plans.reports import AIRPORT_WINDOW, LONG_TRIP_WINDOW
+from farebox.session import checkpointed
 from farebox.sources.tables import read_feed_files, read_trip_lines
 
 
@@ -66,7 +67,7 @@ def stream_file_progress(
         F.max("event_us").alias("max_event_us"),
     )
     # Used twice below; checkpointing the small table keeps the lines to one scan.
-    per_window = per_window.checkpoint(eager=True)
+    per_window = checkpointed(per_window)
     per_file = per_window.groupBy("source_file").agg(
         F.sum("n_lines").alias("lines"),
         F.sum("n_valid").alias("valid_lines"),

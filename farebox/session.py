@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -34,3 +34,19 @@ def shared_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, purpose: str) -> str:
     """A new, unused location below the shared folder for one run's `purpose`."""
     return f"{shared_dir(spark)}/farebox/{purpose}-{uuid.uuid4().hex[:16]}"
+
+
+def checkpointed(df: DataFrame) -> DataFrame:
+    """`df.checkpoint(eager=True)` into the shared folder, whatever set it.
+
+    The context's checkpoint folder can be unset even when the session names
+    one (for instance when the setting came after the context started).
+    """
+    spark = df.sparkSession
+    try:
+        current = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        current = "unknown"
+    if not current:
+        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    return df.checkpoint(eager=True)
