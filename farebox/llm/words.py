@@ -57,8 +57,9 @@ class Words:
         #: Text i has words first[i] to first[i + 1].
         self.first = np.searchsorted(self.starts, offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word's bytes."""
+    def hashes(self, ends: np.ndarray | None = None) -> np.ndarray:
+        """A 64-bit hash of every word's bytes, or of those before `ends`."""
+        cut = self.ends if ends is None else ends
         out, i, n = np.empty(len(self.starts), np.uint64), 0, len(self.starts)
         while i < n:
             base = self.starts[i]
@@ -67,7 +68,7 @@ class Words:
             up, down = _power_tables(len(piece) + 1)
             sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(_CODES[piece] * up[: len(piece)], dtype=np.uint64)))
             starts = self.starts[i:j] - base
-            out[i:j] = (sums[self.ends[i:j] - base] - sums[starts]) * down[starts]
+            out[i:j] = (sums[cut[i:j] - base] - sums[starts]) * down[starts]
             i = j
         return mix(out)
 
