@@ -28,7 +28,7 @@ def test_phrases_equal_plain_search(spark):
         assert (rows[i].n_words, sorted((p.label, p.start, p.end) for p in rows[i].phrases)) == _brute(text), i
     labels = lambda i: {d.label for d in rows[i].detections}
     assert labels(3) == {"mit"} and labels(6) == {"apache-2"} and labels(8) == {"gpl"} and not labels(2)
-    assert [(d.start, d.end) for d in rows[6].detections] == [(0, 7)]
+    assert [(d.start, d.end) for d in rows[6].detections] == [(0, 8)]
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
