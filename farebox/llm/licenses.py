@@ -12,10 +12,11 @@ from farebox.sources.tables import read_table
 #: Phrases that always name a license.
 PHRASES = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
 #: A text without any of these has no detection; every rule's matches hold one.
-GATES = ["licen", "cc", "gpl", "bsd", "permi", "public", "right", "copyright", "gfdl", "mpl", "apache", "asl", "epl", "edl", "cddl", "cpl", "cpal",
-         "eupl", "artistic", "bsl", "busl", "libpng", "wtfpl", "odbl", "odc by", "pddl", "cdla", "ofl", "psf", "same terms", "openssl", "w3c",
-         "ms pl", "ms rl", "apsl", "ipl", "osl", "afl", "ecl", "cecill", "mulan", "sspl", "elv2", "polyform", "rail", "unencumbered", "advertising",
-         "clause", "nor the names", "proprietary", "unauthorized"]
+GATES = [" licen", " cc ", " cc0", " gpl", " lgpl", " agpl", " bsd ", " 0bsd ", " permission ", " public ", " rights reserved ", " gfdl ", " mpl ", " apache ",
+         " asl ", " epl ", " edl ", " cddl", " cpl ", " cpal ", " eupl", " artistic ", " bsl ", " busl ", " libpng ", " unlicense", " wtfpl ", " odbl", " odc by ",
+         " pddl", " cdla ", " ofl ", " psf ", " same terms ", " openssl ", " w3c ", " ms pl ", " ms rl ", " apsl ", " ipl ", " osl ", " afl ", " ecl ",
+         " cecill ", " mulan", " sspl", " elv2 ", " polyform ", " openrail", " creativeml ", " unencumbered ", " advertising ", " clause ",
+         " nor the names ", " proprietary ", " unauthorized ", " expat ", " redistribution ", " creativecommons "]
 SCORES = {1: 0.5, 2: 0.8, 3: 1.0}
 
 
@@ -80,9 +81,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         return F.when(F.col("_words").contains(f" {phrase} "), named.cast(kind)).otherwise(F.array().cast(kind))
 
     places = [hits(phrase, label) for phrase, label in PHRASES.items()]
-    gated = F.lit(False)
-    for gate in GATES:
-        gated = gated | F.col("_words").contains(gate)
+    gated = F.col("_words").rlike(" (?:" + "|".join(gate[1:] for gate in GATES) + ")")
     none = F.array().cast("array<struct<label: string, rank: int, start: bigint, end: bigint>>")
     return (
         docs.withColumn("_words", words)
