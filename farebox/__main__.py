@@ -1,6 +1,6 @@
 """Command-line entry point for the report jobs.
 
-    spark-submit --py-files farebox.zip -m farebox airport --input IN --output OUT [--strict]
+    spark-submit --py-files farebox.zip -m farebox airport --input IN --output OUT [--skip-bad-lines]
     python -m farebox long-trip --input IN --output OUT
     python -m farebox stream-airport --input INBOX --output OUT --checkpoint CK [--delay "1 hour"]
 
@@ -29,7 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("job", choices=sorted(BATCH) + sorted(STREAM))
     parser.add_argument("--input", required=True, help="folder of delivered trip files")
     parser.add_argument("--output", required=True, help="report folder")
-    parser.add_argument("--strict", action="store_true", help="fail on any unusable line instead of skipping it")
+    parser.add_argument("--skip-bad-lines", action="store_true", help="skip unusable lines instead of failing on any")
     parser.add_argument("--checkpoint", help="progress folder of a streaming job")
     parser.add_argument("--delay", default="0 seconds", help="lateness allowed by a streaming job")
     parser.add_argument("--files-per-trigger", type=int, default=1, help="files a streaming job reads per trigger")
@@ -37,7 +37,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = SparkSession.builder.appName(f"farebox-{args.job}").getOrCreate()
     if args.job in BATCH:
-        BATCH[args.job](spark, args.input, args.output, on_error="raise" if args.strict else "drop")
+        BATCH[args.job](spark, args.input, args.output, on_error="drop" if args.skip_bad_lines else "raise")
     else:
         if not args.checkpoint:
             parser.error("streaming jobs need --checkpoint")

@@ -33,6 +33,8 @@ from pyspark.sql import types as T
 from farebox.session import checkpointed
 
 _KINDS = ("max", "sum")
+# Stands for "nothing yet" in a running maximum.
+_LEAST = -(2**63)
 
 
 def _cumulative(specs: list[tuple[str, str, str, bool]]):
@@ -43,25 +45,23 @@ def _cumulative(specs: list[tuple[str, str, str, bool]]):
         for pdf in batches:
             if carried is None and not pdf.empty:
                 carried = []
-                for i, (_, _, kind, _) in enumerate(specs):
-                    first = pdf[f"_carry{i}"].iloc[0]
-                    carried.append((-np.inf if kind == "max" else 0.0) if pd.isna(first) else float(first))
+                for i in range(len(specs)):
+                    carried.append(int(pdf[f"_carry{i}"].iloc[0]))
             outputs = {}
             for i, (value, out, kind, inclusive) in enumerate(specs):
                 if pdf.empty:
                     outputs[out] = pd.array([], dtype="Int64")
                     continue
-                empty = -np.inf if kind == "max" else 0.0
                 step = np.maximum.accumulate if kind == "max" else np.cumsum
-                vals = pdf[value].astype("float64").to_numpy(na_value=np.nan)
-                vals = np.where(np.isnan(vals), empty, vals)
-                running = step(np.concatenate(([carried[i]], vals)))
+                vals = pdf[f"_value{i}"].to_numpy(dtype="int64")
+                running = step(np.concatenate((np.array([carried[i]], "int64"), vals)))
                 picked = running[1:] if inclusive else running[:-1]
                 carried[i] = running[-1]
-                result = pd.array(np.where(np.isneginf(picked), 0, picked).astype("int64"), dtype="Int64")
-                result[np.isneginf(picked)] = pd.NA
+                result = pd.array(picked, dtype="Int64")
+                if kind == "max":
+                    result[picked == _LEAST] = pd.NA
                 outputs[out] = result
-            yield pdf.drop(columns=[f"_carry{i}" for i in range(len(specs))]).assign(**outputs)
+            yield pdf.drop(columns=[f"{name}{i}" for i in range(len(specs)) for name in ("_carry", "_value")]).assign(**outputs)
 
     return run
 
@@ -98,8 +98,14 @@ def running_aggregates(
         for i, (_, _, kind, _) in enumerate(specs)
     ]
     carry = per_slice.select("_slice", *carries)
+    # Bigints with nulls would reach Python as floats and lose digits, so nulls are replaced first.
+    filled = [
+        F.coalesce(F.col(column).cast("bigint"), F.lit(_LEAST if kind == "max" else 0)).alias(f"{name}{i}")
+        for i, (value, _, kind, _) in enumerate(specs)
+        for name, column in (("_carry", f"_carry{i}"), ("_value", value))
+    ]
     staged = ranged.join(F.broadcast(carry), "_slice", "left").select(
-        *df.columns, *[f"_carry{i}" for i in range(len(specs))]
+        *df.columns, *filled
     )
     schema = T.StructType(
         list(df.schema.fields) + [T.StructField(out, T.LongType(), True) for _, out, _, _ in specs]

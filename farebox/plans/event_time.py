@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from farebox.operators import trips as trip_ops
 from farebox.operators.prefix import running_max
 from farebox.plans import reports
+from farebox.session import work_path
 from farebox.sources.tables import read_trip_records
 
 WINDOWS = {"airport": reports.AIRPORT_WINDOW, "long_trip": reports.LONG_TRIP_WINDOW}
@@ -64,13 +65,16 @@ def with_late_flag(trips: DataFrame, report: str) -> DataFrame:
     window. So it suffices to know, per window, the smallest seq of any
     qualifying row in the windows after it: one aggregate to a row per
     window, a suffix minimum over that small table (bounded by the time span
-    covered, not by the number of trips) and a join back, which adaptive
-    execution broadcasts once the window table's real size is known.
+    covered, not by the number of trips) and a join back.
     """
     timed = trip_ops.with_window(trip_ops.with_event_time(qualifying_trips(trips, report)), WINDOWS[report])
     per_window = timed.groupBy("window_start").agg(F.min("seq").alias("_first_seq"))
     after = Window.orderBy(F.col("window_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
     thresholds = per_window.select("window_start", F.min("_first_seq").over(after).alias("_first_seq_after"))
+    # Written and read back, the small table's size is known before the join is planned, so the trips stay put.
+    path = work_path(trips.sparkSession, "window-thresholds")
+    thresholds.write.parquet(path)
+    thresholds = trips.sparkSession.read.parquet(path)
     return (
         timed.join(thresholds, "window_start", "left")
         .withColumn("late", F.coalesce(F.col("seq") > F.col("_first_seq_after"), F.lit(False)))

@@ -5,8 +5,8 @@ report uses, and writes the report as one headerless CSV file, replacing
 earlier output. Arrival order comes from the scan itself (file name, split,
 row), so no line numbering pass is needed.
 
-Bad lines are skipped by default (on_error="drop"). In strict mode
-(on_error="raise") every line is checked, including lines the report's
+With on_error="drop" bad lines are skipped. In strict mode, the default
+(on_error="raise"), every line is checked, including lines the report's
 filter would discard, in the same single pass that computes the report; if
 any is unusable the job fails naming the first one, before anything is
 written, and the output path is left untouched.
@@ -92,12 +92,12 @@ def _report_job(
     write_report_csv(rows, output_path)
 
 
-def airport_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop") -> None:
+def airport_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "raise") -> None:
     """Hourly airport report from trip files under `input_path` to one CSV file at `output_path`."""
     _report_job(spark, input_path, output_path, fld.AIRPORT_FIELDS, reports.airport_report, on_error)
 
 
-def long_trip_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "drop") -> None:
+def long_trip_report_job(spark: SparkSession, input_path: str, output_path: str, on_error: str = "raise") -> None:
     """Three-hourly long-trip report from trip files under `input_path` to one CSV file."""
     _report_job(spark, input_path, output_path, fld.LONG_TRIP_FIELDS, reports.long_trip_report, on_error)
 

@@ -66,7 +66,8 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     file so sibling tables are never picked up.
     """
     path = table_path(data_dir, name)
-    reader = spark.readStream.schema(read_table(spark, data_dir, name).schema)
+    # Without an age limit, files that arrive with an old timestamp after a restart are read too.
+    reader = spark.readStream.option("maxFileAge", "36500d").schema(read_table(spark, data_dir, name).schema)
     if _is_directory(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(data_dir)

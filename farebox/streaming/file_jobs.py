@@ -22,7 +22,7 @@ from farebox.functions import fields as fld
 from farebox.operators import decode
 from farebox.sources.report_csv import read_report_csv
 from farebox.sources.text_files import STREAM_ARRIVAL_ORDER, stream_lines
-from farebox.streaming.table_reports import STATE_PARTITIONS, report_schema, run_to_end, start_append_report
+from farebox.streaming.table_reports import report_schema, run_to_end, start_append_report
 
 
 def stream_trips(spark: SparkSession, input_dir: str, report: str, files_per_trigger: int = 1) -> DataFrame:
@@ -40,7 +40,7 @@ def start_report_job(
     report: str,
     watermark_delay: str = "0 seconds",
     files_per_trigger: int = 1,
-    state_partitions: int = STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start `report` over the files available in `input_dir`; it stops once they are read."""
     trips = stream_trips(spark, input_dir, report, files_per_trigger)
@@ -64,7 +64,7 @@ def run_report_job(
     report: str,
     watermark_delay: str = "0 seconds",
     files_per_trigger: int = 1,
-    state_partitions: int = STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Run `report` over the files available now and wait for it to finish."""
     return run_to_end(

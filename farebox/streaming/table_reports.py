@@ -28,8 +28,6 @@ from farebox.session import work_path
 from farebox.sources.tables import TRIP_RECORDS, path_exists, stream_table
 
 REPORTS = ("airport", "long_trip")
-# Parts of a report's window state (see `stream_settings`).
-STATE_PARTITIONS = 2
 
 
 def report_windows(trips: DataFrame, report: str, watermark_delay: str | None, order_by: str | list[str] = "seq") -> DataFrame:
@@ -64,7 +62,7 @@ def start_append_report(
     order_by: str | list[str] = "seq",
     output_format: str = "parquet",
     query_name: str | None = None,
-    state_partitions: int = STATE_PARTITIONS,
+    state_partitions: int | None = None,
 ) -> StreamingQuery:
     """Start `report` over streaming `trips`, appending closed windows to `output_dir`.
 
@@ -106,7 +104,7 @@ def stream_settings(spark: SparkSession, state_partitions: int):
     """
     wanted = {
         "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-        "spark.sql.shuffle.partitions": str(state_partitions),
+        "spark.sql.shuffle.partitions": str(state_partitions or spark.sparkContext.defaultParallelism),
     }
     before = {key: spark.conf.get(key, None) for key in wanted}
     for key, value in wanted.items():
@@ -158,7 +156,7 @@ def start_update_report(
     changes_dir: str,
     checkpoint_dir: str,
     order_by: str | list[str] = "seq",
-    state_partitions: int = STATE_PARTITIONS,
+    state_partitions: int | None = None,
     watermark_delay: str | None = None,
 ) -> StreamingQuery:
     """Start `report` in update mode, recording each window change in `changes_dir`.

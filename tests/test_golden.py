@@ -121,7 +121,7 @@ def test_airport_job_file_to_file(spark, tmp_dir):
         {"a.csv": CASE_UNSORTED + "\n", "b.csv": CASE_DST},
     )
     out = os.path.join(tmp_dir, "out")
-    jobs.airport_report_job(spark, folder, out)
+    jobs.airport_report_job(spark, folder, out, on_error="drop")
     got = as_tuples(read_report_csv(spark, out, jobs.AIRPORT_REPORT_SCHEMA))
     assert got == csv_rows(EXPECTED_UNSORTED + "\n" + EXPECTED_DST)
     data_files = [f for f in os.listdir(out) if f.startswith("part-")]
@@ -138,7 +138,7 @@ def test_arrival_order_spans_files(spark, tmp_dir):
         },
     )
     out = os.path.join(tmp_dir, "out")
-    jobs.airport_report_job(spark, folder, out)
+    jobs.airport_report_job(spark, folder, out, on_error="drop")
     got = as_tuples(read_report_csv(spark, out, jobs.AIRPORT_REPORT_SCHEMA))
     assert got == [(1, "2019-06-01 00:40:00", "2019-06-01 00:50:00", 9)]
 
@@ -146,7 +146,7 @@ def test_arrival_order_spans_files(spark, tmp_dir):
 def test_long_trip_job_file_to_file(spark, tmp_dir):
     folder = _write_files(os.path.join(tmp_dir, "in"), {"trips.csv": CASE_LONG_TRIP_EDGES})
     out = os.path.join(tmp_dir, "out")
-    jobs.long_trip_report_job(spark, folder, out)
+    jobs.long_trip_report_job(spark, folder, out, on_error="drop")
     got = as_tuples(read_report_csv(spark, out, jobs.LONG_TRIP_REPORT_SCHEMA))
     assert got == csv_rows(EXPECTED_LONG_TRIP_EDGES)
 
@@ -210,7 +210,7 @@ def test_command_line_runs_batch_job(spark, tmp_dir):
 
     folder = _write_files(os.path.join(tmp_dir, "in"), {"trips.csv": CASE_AIRPORT_EDGES})
     out = os.path.join(tmp_dir, "out")
-    main(["airport", "--input", folder, "--output", out])
+    main(["airport", "--input", folder, "--output", out, "--skip-bad-lines"])
     assert as_tuples(read_report_csv(spark, out, jobs.AIRPORT_REPORT_SCHEMA)) == csv_rows(EXPECTED_AIRPORT_EDGES)
 
 

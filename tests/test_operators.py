@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from farebox.operators.prefix import running_max
 from farebox.operators.prefix import row_number, running_aggregate
 from farebox.operators.windows import window_summary
 from farebox.sources.report_csv import read_report_csv, write_report_csv
@@ -199,3 +200,9 @@ def test_scan_lines_matches_reader_rules(spark, files, split_bytes):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == expected
+
+
+def test_running_maximum_keeps_large_integers(spark):
+    rows = spark.createDataFrame([(1, 2**53 + 1), (2, None), (3, 5)], "seq long, v long")
+    got = {r.seq: r.m for r in running_max(rows, ["seq"], "v", "m").collect()}
+    assert got == {1: None, 2: 2**53 + 1, 3: 2**53 + 1}
