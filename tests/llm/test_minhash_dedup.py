@@ -3,6 +3,7 @@
 import random
 import re
 
+from farebox.llm import minhash_dedup
 from farebox.llm.components import connected_components
 from farebox.llm.minhash_dedup import near_duplicates
 
@@ -57,3 +58,17 @@ def test_components_of_long_paths(spark):
     links = [(i, i + 1) for i in range(200)] + [(300, 301), (301, 300), (5, 5), (None, 7)]
     got = {r.id: r.component_id for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {i: 0 for i in range(201)} | {300: 300, 301: 300}
+
+
+def test_many_texts_near_the_limit_in_small_blocks(spark, monkeypatch):
+    monkeypatch.setattr(minhash_dedup, "BLOCK", 20_000)
+    rng = random.Random(8)
+    text = [f"w{i}" for i in range(150)]  # made-up text, edited step by step, so that only neighbours are alike
+    rows = []
+    for doc_id in rng.sample(range(1000), 90):
+        text[rng.randrange(150)] = f"x{doc_id}"
+        rows.append((doc_id, " ".join(text)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    for percent in (80, 92):
+        got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, percent).collect()}
+        assert got == _brute(rows, percent)
