@@ -128,6 +128,19 @@ def vendor_window_summary(trips: DataFrame, size: str = AIRPORT_WINDOW, order_by
     )
 
 
+def vendor_airport_share(
+    trips: DataFrame, size: str = AIRPORT_WINDOW, rate_code: int = trip_ops.AIRPORT_RATE_CODE
+) -> DataFrame:
+    """Share of each vendor's trips per window that are airport flat fares, whatever the passenger count."""
+    timed = trip_ops.with_event_time(trips.where("vendor_id is not null and pickup_ts is not null"))
+    counts = (
+        trip_ops.with_window(timed, size)
+        .groupBy("vendor_id", "window_start")
+        .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("rate_code") == rate_code).alias("airport_trips"))
+    )
+    return counts.withColumn("airport_share", F.col("airport_trips") / F.col("trips"))
+
+
 def vendor_daily_trips(trips: DataFrame, min_seconds: int = trip_ops.MIN_LONG_TRIP_SECONDS) -> DataFrame:
     """Trips and long trips per vendor and local pickup day (wall clock, not the window grid)."""
     is_long = times.trip_seconds(F.col("pickup_ts"), F.col("dropoff_ts")) >= min_seconds
@@ -204,6 +217,11 @@ def run_vendor_window_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return vendor_window_summary(read_trip_records(spark, data_dir))
 
 
+def run_vendor_airport_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly airport share per vendor over trip_records."""
+    return vendor_airport_share(read_trip_records(spark, data_dir))
+
+
 def run_vendor_daily_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips and long trips per vendor and day over trip_records."""
     return vendor_daily_trips(read_trip_records(spark, data_dir))
@@ -291,6 +309,17 @@ WHERE vendor_id IS NOT NULL
 GROUP BY vendor_id, event_ms // 3600000
 """
 
+VENDOR_AIRPORT_SHARE_SQL = TIMED_TRIP_RECORDS_SQL + """
+SELECT vendor_id,
+       to_timestamp((event_ms // 3600000) * 3600) AS window_start,
+       count(*) AS trips,
+       count(*) FILTER (WHERE rate_code = 2) AS airport_trips,
+       count(*) FILTER (WHERE rate_code = 2) / count(*) AS airport_share
+FROM timed
+WHERE vendor_id IS NOT NULL
+GROUP BY vendor_id, event_ms // 3600000
+"""
+
 VENDOR_DAILY_TRIPS_SQL = """
 SELECT vendor_id,
        CAST(pickup_ts AS DATE) AS pickup_day,

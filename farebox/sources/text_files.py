@@ -15,10 +15,11 @@ order is recovered from the scan itself:
 So (file name, path, split offset, row id) orders every line with no shuffle
 and no file is ever read whole. Exact 1-based line numbers (`scan_lines`)
 add one small aggregate: lines per split, summed over the earlier splits of
-the same file, joined back on the split.
+the same file, joined back on the split. Spark may cut a file differently each
+time it scans it, so the lines are first written with their split and row.
 
-Line breaks follow the text reader: "\\n", "\\r\\n" or "\\r"; a break at the
-very end of a file does not start an extra empty line.
+A line ends at "\\n" or "\\r\\n"; a carriage return elsewhere belongs to its
+line. A break at the very end of a file does not start an extra empty line.
 """
 
 from __future__ import annotations
@@ -28,48 +29,47 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.session import work_path
+
 # Columns that order the lines of a scan or stream (file, split, row in split).
 ARRIVAL_ORDER = ["source_file", "_path", "_split", "_row"]
 STREAM_ARRIVAL_ORDER = ARRIVAL_ORDER
+LINE_SCHEMA = "source_file string, _path string, _split long, _row long, line string"
+
+
+def _line() -> Column:
+    """The text up to the newline, without the carriage return of a "\\r\\n" break."""
+    return F.regexp_replace("value", r"\r\z", "").alias("line")
 
 
 def scan_line_splits(spark: SparkSession, path: str) -> DataFrame:
     """Lines of every file under `path` with the columns of `ARRIVAL_ORDER` and `line`."""
-    return spark.read.text(path).select(
+    return spark.read.text(path, lineSep="\n").select(
         F.col("_metadata.file_name").alias("source_file"),
         F.col("_metadata.file_path").alias("_path"),
         F.col("_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_row"),
-        F.col("value").alias("line"),
+        _line(),
     )
 
 
-def number_lines(splits: DataFrame) -> DataFrame:
-    """`source_file`, 1-based `line_no` and `line` from the output of `scan_line_splits`.
+def scan_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line of every file under `path`: source_file, line_no (1-based) and line.
 
-    The per-split table holds one row per file split, so adaptive execution
-    broadcasts it when small and shuffles it by split otherwise.
+    The table of splits has one row per split and is written too, so that
+    Spark knows its size: it is broadcast while small, and no text is shuffled.
     """
-    per_split = splits.groupBy("_path", "_split").agg(
-        F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines")
-    )
+    copy, starts = work_path(spark, "lines"), work_path(spark, "line-splits")
+    scan_line_splits(spark, path).write.parquet(copy)
+    splits = spark.read.schema(LINE_SCHEMA).parquet(copy)
+    per_split = splits.groupBy("_path", "_split").agg(F.min("_row").alias("_first_row"), F.count(F.lit(1)).alias("_lines"))
     earlier = Window.partitionBy("_path").orderBy("_split").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_split.select(
-        "_path",
-        "_split",
-        "_first_row",
-        F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_offset"),
+    before = F.coalesce(F.sum("_lines").over(earlier), F.lit(0))
+    per_split.select("_path", "_split", (before - F.col("_first_row") + 1).alias("_shift")).write.parquet(starts)
+    shifts = spark.read.schema("_path string, _split long, _shift long").parquet(starts)
+    return splits.join(shifts, ["_path", "_split"]).select(
+        "source_file", (F.col("_row") + F.col("_shift")).alias("line_no"), "line"
     )
-    return splits.join(offsets, ["_path", "_split"]).select(
-        "source_file",
-        (F.col("_offset") + F.col("_row") - F.col("_first_row") + 1).alias("line_no"),
-        "line",
-    )
-
-
-def scan_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of every file under `path`: source_file, line_no (1-based) and line."""
-    return number_lines(scan_line_splits(spark, path))
 
 
 def task_row_position() -> Column:
@@ -102,12 +102,12 @@ def stream_lines(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
     return (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger)
         .option("maxFileAge", "36500d")
-        .text(path)
+        .text(path, lineSep="\n")
         .select(
             F.col("_metadata.file_name").alias("source_file"),
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             task_row_position().alias("_row"),
-            F.col("value").alias("line"),
+            _line(),
         )
     )

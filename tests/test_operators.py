@@ -8,10 +8,12 @@ import random
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from farebox.operators.prefix import running_max
 from farebox.operators.prefix import row_number, running_aggregate
 from farebox.operators.windows import window_summary
+from farebox.plans.reports import vendor_airport_share
 from farebox.sources.report_csv import read_report_csv, write_report_csv
 from farebox.sources.text_files import scan_line_splits, scan_lines
 
@@ -88,7 +90,7 @@ def test_scan_lines_numbers_lines_across_splits(spark, tmp_dir):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     expected = {("big.csv", i + 1): line for i, line in enumerate(lines)}
-    expected.update({("small.csv", i + 1): v for i, v in enumerate(["a", "b", "c", "", "last"])})
+    expected.update({("small.csv", i + 1): v for i, v in enumerate(["a", "b\rc", "", "last"])})
     assert got == expected
 
 
@@ -157,21 +159,9 @@ def test_late_flag_agrees_with_watermark(spark, minutes, report):
 
 
 def _reader_lines(data: str) -> list[str]:
-    # The text reader's rules: "\n", "\r\n" or "\r" end a line; a break at the
-    # very end does not start another line.
-    out, current, i = [], [], 0
-    while i < len(data):
-        ch = data[i]
-        if ch in "\r\n":
-            out.append("".join(current))
-            current = []
-            i += 2 if data[i : i + 2] == "\r\n" else 1
-        else:
-            current.append(ch)
-            i += 1
-    if current:
-        out.append("".join(current))
-    return out
+    # Only "\n" and "\r\n" end a line; a break at the very end does not start another line.
+    lines = data.split("\n")
+    return [line.removesuffix("\r") for line in (lines if lines[-1] else lines[:-1])]
 
 
 @settings(max_examples=5, deadline=None)
@@ -206,3 +196,27 @@ def test_running_maximum_keeps_large_integers(spark):
     rows = spark.createDataFrame([(1, 2**53 + 1), (2, None), (3, 5)], "seq long, v long")
     got = {r.seq: r.m for r in running_max(rows, ["seq"], "v", "m").collect()}
     assert got == {1: None, 2: 2**53 + 1, 3: 2**53 + 1}
+
+
+def test_scan_lines_survives_a_change_of_parallelism(spark, tmp_dir):
+    folder = os.path.join(tmp_dir, "in")
+    _write(folder, "one.csv", b"".join(b"%d\n" % i for i in range(50_000)))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1")
+    try:
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "4")
+        lines = scan_lines(spark, folder)
+        spark.conf.set("spark.sql.leafNodeDefaultParallelism", "16")
+        assert lines.where(F.col("line").cast("long") + 1 == F.col("line_no")).count() == 50_000
+        assert "Exchange hashpartitioning" not in lines._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.leafNodeDefaultParallelism")
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+
+
+def test_airport_share_counts_every_trip_of_the_hour(spark):
+    trips = spark.createDataFrame(
+        [(1, "2019-06-01 10:05:00", 2), (1, "2019-06-01 10:59:59", None), (1, "2019-06-01 11:00:00", 1), (None, "2019-06-01 10:00:00", 2)],
+        "vendor_id int, t string, rate_code int",
+    ).selectExpr("vendor_id", "cast(t as timestamp_ntz) as pickup_ts", "rate_code")
+    got = vendor_airport_share(trips).selectExpr("vendor_id", "unix_seconds(window_start)", "trips", "airport_trips", "airport_share")
+    assert sorted(map(tuple, got.collect())) == [(1, 1559397600, 2, 1, 0.5), (1, 1559401200, 1, 0, 0.0)]

@@ -14,6 +14,7 @@ CASES = {
     "airport_windows": (reports.run_airport_windows, reports.AIRPORT_WINDOWS_SQL),
     "busy_long_trip_windows": (reports.run_busy_long_trip_windows, reports.BUSY_LONG_TRIP_WINDOWS_SQL),
     "vendor_window_summary": (reports.run_vendor_window_summary, reports.VENDOR_WINDOW_SUMMARY_SQL),
+    "vendor_airport_share": (reports.run_vendor_airport_share, reports.VENDOR_AIRPORT_SHARE_SQL),
     "vendor_daily_trips": (reports.run_vendor_daily_trips, reports.VENDOR_DAILY_TRIPS_SQL),
     "long_trips_in_busy_windows": (reports.run_long_trips_in_busy_windows, reports.LONG_TRIPS_IN_BUSY_WINDOWS_SQL),
     "trip_minutes": (trip_columns.run_trip_minutes, trip_columns.TRIP_MINUTES_SQL),
