@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farebox.operators import trips as trip_ops
 from farebox.operators.prefix import running_max
 from farebox.plans import reports
-from farebox.session import work_path
+from farebox.session import written
 from farebox.sources.tables import read_trip_records
 
 WINDOWS = {"airport": reports.AIRPORT_WINDOW, "long_trip": reports.LONG_TRIP_WINDOW}
@@ -72,9 +72,7 @@ def with_late_flag(trips: DataFrame, report: str) -> DataFrame:
     after = Window.orderBy(F.col("window_start").desc()).rowsBetween(Window.unboundedPreceding, -1)
     thresholds = per_window.select("window_start", F.min("_first_seq").over(after).alias("_first_seq_after"))
     # Written and read back, the small table's size is known before the join is planned, so the trips stay put.
-    path = work_path(trips.sparkSession, "window-thresholds")
-    thresholds.write.parquet(path)
-    thresholds = trips.sparkSession.read.parquet(path)
+    thresholds = written(thresholds, "window-thresholds")
     return (
         timed.join(thresholds, "window_start", "left")
         .withColumn("late", F.coalesce(F.col("seq") > F.col("_first_seq_after"), F.lit(False)))

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from farebox.functions import times
 from farebox.operators import trips as trip_ops
 from farebox.operators.windows import window_summary
-from farebox.session import work_path
+from farebox.session import written
 from farebox.sources.tables import read_trip_records
 
 AIRPORT_WINDOW = "1 hour"
@@ -184,9 +184,7 @@ def long_trips_in_busy_windows(
         .select("vendor_id", "window_start")
     )
     # Written and read back, the small table's size is known before the join is planned, so the trips stay put.
-    path = work_path(trips.sparkSession, "busy-windows")
-    busy.write.parquet(path)
-    busy = trips.sparkSession.read.parquet(path)
+    busy = written(busy, "busy-windows")
     return qualifying.join(busy, ["vendor_id", "window_start"], "left_semi").select(
         "seq", "vendor_id", "pickup_ts", "dropoff_ts", "trip_minutes", "window_start"
     )

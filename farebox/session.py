@@ -36,6 +36,17 @@ def work_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/farebox/{purpose}-{uuid.uuid4().hex[:16]}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """`df` written as Parquet below the shared folder and read back.
+
+    Like a checkpoint this cuts the lineage, but the files are columnar and
+    compressed, and Spark knows the size of what it reads when it plans joins.
+    """
+    path = work_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """`df.checkpoint(eager=True)` into the shared folder, whatever set it.
 
