@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.words import NOT_SPACE, Words, text_slices, window_hashes
-from farebox.session import checkpointed
+from farebox.session import checkpointed, written
 from farebox.sources.tables import read_table
 
 WINDOW_WORDS = 20
@@ -127,11 +127,11 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
     copies = checkpointed(prints.join(first, "print").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")))
     single = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
-    anchors = checkpointed(single.mapInArrow(_anchor_rows(size), "doc_id long, anchor long, times long"))
+    anchors = written(single.mapInArrow(_anchor_rows(size), "doc_id long, anchor long, times long"), "anchors")
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     wanted = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
-    windows = checkpointed(
-        texts.join(wanted, "doc_id").mapInArrow(_window_rows(size), "doc_id long, start long, window long")
+    windows = written(
+        texts.join(wanted, "doc_id").mapInArrow(_window_rows(size), "doc_id long, start long, window long"), "windows"
     )
     earliest = (
         windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("e"), F.count(F.lit(1)).alias("c")).where("c > 1")
