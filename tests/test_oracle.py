@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import event_time, ingest, jobs, progress, reports, trip_columns
+from farebox.plans import archive, event_time, fleet, ingest, jobs, progress, reports, trip_columns
 from farebox.streaming import table_reports
 from tests.support import assert_same_rows
 
@@ -16,6 +16,10 @@ CASES = {
     "vendor_window_summary": (reports.run_vendor_window_summary, reports.VENDOR_WINDOW_SUMMARY_SQL),
     "vendor_airport_share": (reports.run_vendor_airport_share, reports.VENDOR_AIRPORT_SHARE_SQL),
     "vendor_daily_trips": (reports.run_vendor_daily_trips, reports.VENDOR_DAILY_TRIPS_SQL),
+    "vendor_daily_revenue": (fleet.run_vendor_daily_revenue, fleet.VENDOR_DAILY_REVENUE_SQL),
+    "vendor_peak_load": (fleet.run_vendor_peak_load, fleet.VENDOR_PEAK_LOAD_SQL),
+    "route_trip_times": (fleet.run_route_trip_times, fleet.ROUTE_TRIP_TIMES_SQL),
+    "trip_archive_job": (archive.run_trip_archive_job, archive.TRIP_ARCHIVE_SQL),
     "long_trips_in_busy_windows": (reports.run_long_trips_in_busy_windows, reports.LONG_TRIPS_IN_BUSY_WINDOWS_SQL),
     "trip_minutes": (trip_columns.run_trip_minutes, trip_columns.TRIP_MINUTES_SQL),
     "pickup_day": (trip_columns.run_pickup_day, trip_columns.PICKUP_DAY_SQL),
