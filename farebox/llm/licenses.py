@@ -16,7 +16,12 @@ GATES = [" licen", " cc ", " cc0", " gpl", " lgpl", " agpl", " bsd ", " 0bsd ",
          " asl ", " epl ", " edl ", " cddl", " cpl ", " cpal ", " eupl", " artistic ", " bsl ", " busl ", " libpng ", " unlicense", " wtfpl ", " odbl", " odc by ",
          " pddl", " cdla ", " ofl ", " psf ", " same terms ", " openssl ", " w3c ", " ms pl ", " ms rl ", " apsl ", " ipl ", " osl ", " afl ", " ecl ",
          " cecill ", " mulan", " sspl", " elv2 ", " polyform ", " openrail", " creativeml ", " unencumbered ", " advertising ", " clause ",
-         " nor the names ", " proprietary ", " unauthorized ", " expat ", " redistribution ", " creativecommons "]
+         " nor the names ", " proprietary ", " unauthorized ", " expat ", " redistribution ", " creativecommons ",
+         " creative commons ", " released under ", " distributed under ", " available under ", " provided under "]
+#: "License: MIT" and "MIT or Apache" as words in their own case: in small letters, "mit" is also a German and a French word.
+CAPITAL_MIT = (
+    "(?<= )(?:(?i:licen[cs]ed?(?: identifier| type| is)?) MIT|MIT(?= (?i:licensed|(?:or |and )?apache) )|(?<= (?i:apache|2 0) (?i:or|and) )MIT)(?= )"
+)
 SCORES = {1: 0.5, 2: 0.8, 3: 1.0}
 
 
@@ -24,21 +29,20 @@ def _spaces(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
 
 
-def _detections(words: Column) -> Column:
-    """Matches of all rules whose keyword occurs: label, rank, word places."""
+def _detections(words: Column, cased: Column) -> Column:
+    """Matches of CAPITAL_MIT and of all rules whose keyword occurs: label, rank, word places."""
     rules = F.array(*[F.struct(F.lit(a).alias("label"), F.lit(b).alias("rank"), F.lit(c).alias("keyword"), F.lit(d).alias("pattern")) for a, b, c, d in license_rules()])
     tried = F.filter(rules, lambda rule: words.contains(rule["keyword"]) & F.rlike(words, rule["pattern"]))
-    return F.flatten(
-        F.transform(
-            tried,
-            lambda rule: F.transform(
-                located(words, rule["pattern"], _spaces),
-                lambda span: F.struct(
-                    (span["start"] - 1).alias("start"), (-span["end"]).alias("back"), (-rule["rank"]).alias("order"), rule["label"].alias("label")
-                ),
-            ),
+
+    def matches(text: Column, pattern: Column, rank: Column, label: Column) -> Column:
+        return F.transform(
+            located(text, pattern, _spaces),
+            lambda span: F.struct((span["start"] - 1).alias("start"), (-span["end"]).alias("back"), (-rank).alias("order"), label.alias("label")),
         )
-    )
+
+    found = F.flatten(F.transform(tried, lambda rule: matches(words, rule["pattern"], rule["rank"], rule["label"])))
+    capital = F.when(cased.contains(" MIT "), matches(cased, F.lit(CAPITAL_MIT), F.lit(1), F.lit("mit")))
+    return F.concat(found, F.coalesce(capital, F.array().cast("array<struct<start: bigint, back: bigint, order: int, label: string>>")))
 
 
 def _outermost(found: Column) -> Column:
@@ -71,8 +75,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     without those inside another of at least the same rank. Null texts count as
     empty. Columns of `docs` with these names are replaced, all rows are kept.
     """
-    plain = F.translate(F.coalesce("text", F.lit("")), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_replace(F.concat(F.lit(" "), plain, F.lit(" ")), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+", " ")
+    cased = F.regexp_replace(F.concat(F.lit(" "), F.coalesce("text", F.lit("")), F.lit(" ")), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")
+    words = F.translate("_cased", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     kind = "array<struct<label: string, start: bigint, end: bigint>>"
 
     def hits(phrase: str, label: str) -> Column:
@@ -84,11 +88,12 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     gated = F.col("_words").rlike(" (?:" + "|".join(gate[1:] for gate in GATES) + ")")
     none = F.array().cast("array<struct<label: string, rank: int, start: bigint, end: bigint>>")
     return (
-        docs.withColumn("_words", words)
+        docs.withColumn("_cased", cased)
+        .withColumn("_words", words)
         .withColumn("n_words", (_spaces(F.col("_words")) - 1).cast("long"))
         .withColumn("phrases", F.concat(*places))
-        .withColumn("detections", F.when(gated, _outermost(_detections(F.col("_words")))).otherwise(none))
-        .drop("_words")
+        .withColumn("detections", F.when(gated, _outermost(_detections(F.col("_words"), F.col("_cased")))).otherwise(none))
+        .drop("_words", "_cased")
     )
 
 

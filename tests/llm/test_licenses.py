@@ -3,7 +3,7 @@
 import re
 
 from farebox.llm.license_rules import license_rules
-from farebox.llm.licenses import PHRASES, run_licenses, scan_licenses
+from farebox.llm.licenses import GATES, PHRASES, run_licenses, scan_licenses
 
 
 def _brute(text):
@@ -32,6 +32,36 @@ def test_phrases_equal_plain_search(spark):
     assert scan_licenses(docs.limit(0)).count() == 0
 
 
+def _examples(pattern):
+    """Texts that a pattern matches: every choice of its groups, character classes and optional characters."""
+    part = re.search(r"\(\?:([^()]*)\)(\?|\{1,12\})?|\[([a-z0-9]+)\]|([a-z0-9 ])\?", pattern)
+    if not part:
+        return {pattern}
+    group, times, chars, char = part.groups()
+    choices = group.split("|") if group is not None else list(chars or char)
+    if times == "?" or char:
+        choices.append("")
+    return set().union(*(_examples(pattern[: part.start()] + choice + pattern[part.end() :]) for choice in choices))
+
+
+def test_keywords_and_gates_pass_every_match():
+    for label, _, keyword, pattern in license_rules():
+        for example in _examples(pattern.removeprefix("(?<= )").removesuffix("(?= )").replace("[^ ]+", "x").replace(r"\d", "4")):
+            words = f" {example} "
+            assert re.search(pattern, words) and keyword in words and any(gate in words for gate in GATES), (label, example)
+
+
+def test_names_without_the_word_license(spark):
+    texts = {
+        "Creative Commons Attribution-ShareAlike 4.0 International": {"cc-by-sa"}, "Creative Commons Zero": {"cc0"},
+        "released under the X11 license": {"mit"}, "the Expat license": {"mit"}, "Released under the MIT.": {"mit"},
+        "License: MIT": {"mit"}, "MIT OR Apache-2.0": {"mit", "apache-2"}, "Apache-2.0 or MIT": {"mit", "apache-2"},
+        "GNU General Public License mit Ausnahme, gilt mit allen Rechten": {"gpl"}, "Perl and X11 need no license": set(),
+    }
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    assert {r.text: {d.label for d in r.detections} for r in scan_licenses(docs).collect()} == texts
+
+
 def test_rules_and_digest(spark, data_root):
     assert len(license_rules()) >= 300
     rows = run_licenses(spark, f"{data_root}/sf0.001").collect()
