@@ -5,7 +5,9 @@ of them after the centroid is cut into subspaces, each stored as the code of its
 nearest codeword. Every vector is also a query: it probes its nearest lists and
 looks its distance to each member up in a table of query-to-codeword distances.
 As a member's own coding error is stored, no true neighbour on a probed list is
-lost to the codes. What is near enough is confirmed by exact cosine.
+lost to the codes. What is near enough is confirmed by exact cosine. A link counts
+for both vectors, whichever of them finds it; the number of lists probed is the
+one that finds nearly all links of the sample's shape, and grows with the lists.
 
 Long lists are split into blocks, and each block meets its queries in blocks
 too. A block pair returns counts of links and only as many links as it takes to
@@ -29,7 +31,9 @@ from farebox.sources.tables import read_table
 #: Codebooks are fitted on at most so many vectors.
 SAMPLE_ROWS = 8192
 MAX_LISTS = 2048
+#: Lists probed at least; more where it takes more to find this share of the farthest links.
 PROBES = 8
+RECALL = 0.98
 SUBSPACES = 8
 CODEWORDS = 64
 BLOCK = 1500
@@ -74,6 +78,24 @@ class Codebook:
         far = (self.coarse**2).sum(axis=1) - 2 * x @ self.coarse.T
         return np.argsort(far, axis=1, kind="stable")[:, :n]
 
+    def probes(self, sample: np.ndarray, cosine: float) -> int:
+        """How many lists to probe so that one vector of a link finds the other.
+
+        Tried on links of exactly `cosine`, the hardest to find: sampled vectors,
+        each with itself turned towards another one.
+        """
+        x = sample[:2000]
+        aside = np.roll(x, 1, axis=0)
+        aside = aside - (aside * x).sum(axis=1, keepdims=True) * x
+        length = np.linalg.norm(aside, axis=1)
+        x, aside = x[length > 1e-6], aside[length > 1e-6] / length[length > 1e-6, None]
+        if not len(x):
+            return PROBES
+        a, b = x @ self.coarse.T, (cosine * x + np.sqrt(max(0.0, 1 - cosine**2)) * aside) @ self.coarse.T
+        row = np.arange(len(x))
+        before = [(here > here[row, there.argmax(axis=1)][:, None]).sum(axis=1) for here, there in ((a, b), (b, a))]
+        return max(PROBES, int(np.quantile(np.minimum(*before), RECALL, method="higher")) + 1)
+
     def encode(self, residual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Codes of the rows, and how far each row is from what its code says."""
         codes, error = np.empty((len(residual), len(self.parts)), np.int64), np.zeros(len(residual))
@@ -123,7 +145,9 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     x = np.array([v for v in sample if len(v) == width])
     x /= np.abs(x).max(axis=1, keepdims=True)
     lists = int(min(MAX_LISTS, max(16, usable.count() ** 0.5)))
-    book = Codebook(x / np.linalg.norm(x, axis=1, keepdims=True), lists)
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    book = Codebook(x, lists)
+    probes = book.probes(x, cosine)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -132,7 +156,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             x = batch.column("v").flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
             x = x / np.abs(x).max(axis=1, keepdims=True)
             x /= np.linalg.norm(x, axis=1, keepdims=True)
-            lists = book.nearest(x, PROBES)
+            lists = book.nearest(x, probes)
             unit = pa.array(list(x), pa.list_(pa.float64()))
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), unit, pa.array(list(lists), pa.list_(pa.int64()))], ["vec_id", "v", "lists"])
 
@@ -145,13 +169,13 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         for r in placed.select(column.alias("list")).groupBy("list").count().collect():
             counts[side][r["list"]] = -(-r["count"] // BLOCK)
     blocks = lambda side: F.create_map(*[F.lit(x) for pair in sorted(counts[side].items()) for x in pair])
-    members = placed.select("vec_id", "v", member_list.alias("list")).select(
-        "vec_id", "v", "list", F.lit(True).alias("member"),
+    members = placed.select("vec_id", "v", "lists", member_list.alias("list")).select(
+        "vec_id", "v", "lists", "list", F.lit(True).alias("member"),
         F.pmod(salt, blocks("m")[F.col("list")]).cast("long").alias("mblock"),
         F.explode(F.sequence(F.lit(0).cast("long"), blocks("q")[F.col("list")].cast("long") - 1)).alias("qblock"),
     )
-    queries = placed.select("vec_id", "v", F.explode("lists").alias("list")).where(blocks("m")[F.col("list")].isNotNull()).select(
-        "vec_id", "v", "list", F.lit(False).alias("member"),
+    queries = placed.select("vec_id", "v", F.slice("lists", 1, 1).alias("lists"), F.explode("lists").alias("list")).where(blocks("m")[F.col("list")].isNotNull()).select(
+        "vec_id", "v", "lists", "list", F.lit(False).alias("member"),
         F.explode(F.sequence(F.lit(0).cast("long"), blocks("m")[F.col("list")].cast("long") - 1)).alias("mblock"),
         F.pmod(salt, blocks("q")[F.col("list")]).cast("long").alias("qblock"),
     )
@@ -181,7 +205,12 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
         total = near.sum(axis=1)[linked]
         near = near[np.ix_(linked, found)]
         a, b = _holding(near, asked[linked], own[found])
-        n = np.concatenate((total, np.zeros(found.sum(), int)))
+        # A member counts the links here that its own probes do not come upon.
+        lists_of = lambda side: table.filter(pa.array(side)).column("lists").combine_chunks().flatten().to_numpy().reshape(side.sum(), -1)
+        homes, place = np.unique(lists_of(~member)[linked, 0], return_inverse=True)
+        own_lists = lists_of(member)[found]
+        probed = np.stack([(own_lists == home).any(axis=1) for home in homes])
+        n = np.concatenate((total, (near & ~probed[place]).sum(axis=0)))
         return pa.table([pa.array(c, pa.int64()) for c in (a, b, n)], schema=out)
 
     found = checkpointed(

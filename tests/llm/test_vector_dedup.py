@@ -39,6 +39,18 @@ def test_recall_against_all_cosines(spark):
     assert sum(got[i][1] == want[i][1] for i in want) >= 0.97 * len(want)
 
 
+def test_scattered_pairs_count_for_both_vectors(spark):
+    rng = np.random.default_rng(5)
+    a, b = rng.normal(size=(2, 4000, 64))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = 0.902 * a + math.sqrt(1 - 0.902**2) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(np.concatenate((a, b)))], "vec_id long, embedding array<double>")
+    n = {r.vec_id: r.n_links for r in vector_links(frame).collect()}
+    assert all(n[i] == n[i + 4000] <= 1 for i in range(4000))
+    assert sum(n.values()) >= 0.97 * 8000
+
+
 def test_no_usable_vector(spark):
     frame = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in vector_links(frame).collect()} == {(1, 0, 1, True), (None, 0, None, True)}
