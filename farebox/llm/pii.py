@@ -45,6 +45,25 @@ def _is_phone(text: Column) -> Column:
     return F.length(_digits(text)).between(10, 15)
 
 
+#: Length of an IBAN by country. Written in groups of four, most end with a shorter group.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK|FI|FK|FO|GL|NL|SD", 19: "MK|SI", 20: "AT|BA|EE|KZ|LT|LU|MN|XK", 21: "CH|HR|LI|LV", 22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL", 24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG", 25: "LY|PT|ST", 26: "IS|TR", 27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV", 29: "BR|EG|PS|QA|UA", 30: "JO|KW|MU|YE", 31: "MT|SC", 32: "LC", 33: "RU",
+}
+
+
+def _iban_pattern() -> str:
+    """An IBAN of its country's length, or else any run of groups as long as one."""
+    group, end = r"(?:\x20?[A-Z0-9]{4})", "(?![A-Za-z0-9])"
+    known = [
+        f"(?:{countries})[0-9]{{2}}{group}{{{n // 4 - 1}}}" + (rf"\x20?[A-Z0-9]{{{n % 4}}}" if n % 4 else "") + end
+        for n, countries in IBAN_LENGTHS.items()
+    ]
+    other = rf"[A-Z]{{2}}[0-9]{{2}}(?:{group}{{3,7}}(?:\x20?[A-Z0-9]{{1,3}})?|{group}{{2}}\x20?[A-Z0-9]{{3}}){end}"
+    return "(?<![A-Za-z0-9])(?=[A-Z]{2}[0-9]{2})(?:" + "|".join([*known, other]) + ")"
+
+
 # A match may begin where the last one ended, or where no character of its first run stands
 # before it; starts inside a run could only fail again.
 #: Kind, what a text must contain, pattern, and the rule that confirms a match (None: none does).
@@ -55,7 +74,7 @@ GENERATORS: list[tuple[str, str, str, Callable[[Column], Column] | None]] = [
     ("phone", "+", r"\+[0-9][\x20().0-9-]+[0-9]", _is_phone),
     ("local_phone", "", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", None),
     ("national_id", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None),
-    ("iban", "", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){3,7}(?![A-Za-z0-9])", None),
+    ("iban", "", _iban_pattern(), None),
     ("masked_email", "at", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}", None),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]

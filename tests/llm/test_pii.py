@@ -40,3 +40,16 @@ def test_redaction_and_empty_table(spark):
     found = {r.doc_id: r.text for r in redact(docs).collect()}
     assert found == {1: "é <email>, <ip>!", 2: None, None: "plain"}
     assert redact(docs.limit(0)).count() == 0
+
+
+def test_iban_with_a_short_last_group(spark):
+    ibans = [
+        "DE89 3704 0044 0532 0130 00", "DE89370400440532013000", "GB29 NWBK 6016 1331 9268 19", "FR1420041010050500013M02606",
+        "NL91ABNA0417164300", "NO93 8601 1117 947", "AT61 1904 3002 3457 3201", "XX61 1904 3002 3457 3201 12",
+    ]
+    # Confirmed cards teach the trees that long grouped numbers after such words are personal.
+    texts = [f"IBAN {iban}, BIC" for iban in ibans] + ["account AT61 1904 3002 3457 3201 12 EUR"] + [f"card {c}" for c in ("4111 1111 1111 1111", "5500000000000004") for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in redact(docs).collect()}
+    assert [found[i] for i in range(len(ibans))] == ["IBAN <iban>, BIC"] * len(ibans)
+    assert found[len(ibans)] == "account <iban> 12 EUR"
