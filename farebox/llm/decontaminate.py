@@ -120,7 +120,8 @@ def _matcher(windows: dict[int, np.ndarray], owners: dict[int, np.ndarray], item
                         names = [items[i] for i in by_window[lo:hi, 0]]
                         for starts, into in ((exact, found), (near, close)):
                             for start in starts:
-                                doc = int(np.searchsorted(begins, max(start, 0), "right")) - 1
+                                # The first words of a near match may be missing and lie before its document.
+                                doc = int(np.searchsorted(begins, start + size - 1, "right")) - 1
                                 into.setdefault(doc, set()).update(names)
                                 if into is found:
                                     hit.setdefault(doc, []).append((int(start - begins[doc]), size))

@@ -48,3 +48,11 @@ def test_proximity_and_empty_tables(spark):
     assert [r.near_items for r in rows if r.doc_id == 1] == [[]]
     assert benchmark_matches(docs.limit(0), benchmark).count() == 0
     assert [r["items"] for r in benchmark_matches(docs, benchmark.limit(0)).collect()] == [[], []]
+
+
+def test_near_match_without_its_first_words(spark):
+    item = "one two three four five six seven eight nine ten"
+    benchmark = spark.createDataFrame([("a", item)], "item_id string, text string")
+    docs = [(1, "other words"), (2, item.removeprefix("one ")), (3, ""), (4, item.removeprefix("one two ")), (5, item.removesuffix(" nine ten")), (6, "more")]
+    rows = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), benchmark).collect()
+    assert {r.doc_id for r in rows if r.near_items == ["a"]} == {2, 4, 5}
