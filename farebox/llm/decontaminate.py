@@ -171,12 +171,12 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, misses: int = MISSE
     rows = benchmark.where("item_id is not null").select(F.col("item_id").cast("string"), "text").toLocalIterator()
     for item_id, text in rows:
         if block and size + len(text or "") > 5 * BLOCK_WINDOWS:
-            results.append(_block(segments, block, misses, schema))
+            results.append(_numbered(_block(segments, block, misses, schema)))
             block, size = [], 0
         block.append((item_id, text))
         size += len(text or "")
-    results.append(_block(segments, block, misses, schema))
-    return results[0] if len(results) == 1 else _merged(results)
+    last = _block(segments, block, misses, schema)
+    return _merged([*results, _numbered(last)]) if results else last
 
 
 def _block(segments: DataFrame, items: list[tuple[str, str | None]], misses: int, schema: str) -> DataFrame:
@@ -184,11 +184,15 @@ def _block(segments: DataFrame, items: list[tuple[str, str | None]], misses: int
     return segments.mapInArrow(_matcher(windows, owners, [i for i, _ in items], misses), schema)
 
 
+def _numbered(result: DataFrame) -> DataFrame:
+    """The rows of one benchmark block, searched now: its windows need not wait for those of the next."""
+    return checkpointed(result.withColumn("row", F.monotonically_increasing_id()))
+
+
 def _merged(results: list[DataFrame]) -> DataFrame:
-    """One row for each document from the rows of several benchmark blocks."""
-    kept = [checkpointed(r.withColumn("row", F.monotonically_increasing_id())) for r in results]
-    whole = kept[0]
-    for more in kept[1:]:
+    """One row for each document from the numbered rows of several benchmark blocks."""
+    whole = results[0]
+    for more in results[1:]:
         whole = whole.unionByName(more)
     merged = whole.groupBy("row").agg(
         F.first("doc_id").alias("doc_id"),

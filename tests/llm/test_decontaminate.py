@@ -3,6 +3,7 @@
 import random
 import re
 
+from farebox.llm import decontaminate
 from farebox.llm.decontaminate import benchmark_matches, hit_words
 
 WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -56,3 +57,16 @@ def test_near_match_without_its_first_words(spark):
     docs = [(1, "other words"), (2, item.removeprefix("one ")), (3, ""), (4, item.removeprefix("one two ")), (5, item.removesuffix(" nine ten")), (6, "more")]
     rows = benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string").coalesce(1), benchmark).collect()
     assert {r.doc_id for r in rows if r.near_items == ["a"]} == {2, 4, 5}
+
+
+def test_blocks_are_searched_one_at_a_time(spark, monkeypatch):
+    passages = [" ".join(f"p{k}w{i}" for i in range(12)) for k in range(3)]
+    benchmark = spark.createDataFrame([(f"i{k}", p) for k, p in enumerate(passages)], "item_id string, text string")
+    docs = spark.createDataFrame([(1, " and ".join(passages)), (None, passages[1]), (1, "none")], "doc_id long, text string")
+    whole = sorted(map(str, benchmark_matches(docs, benchmark).collect()))
+    steps = []
+    for name in ("benchmark_windows", "checkpointed"):
+        monkeypatch.setattr(decontaminate, name, lambda x, name=name, f=getattr(decontaminate, name): steps.append(name) or f(x))
+    monkeypatch.setattr(decontaminate, "BLOCK_WINDOWS", 10)
+    assert sorted(map(str, benchmark_matches(docs, benchmark).collect())) == whole
+    assert steps == ["benchmark_windows", "checkpointed"] * 3
