@@ -56,7 +56,9 @@ def _report_job(
     In strict mode the scan also observes how many lines are unusable and
     which one arrived first. The small report is checkpointed (which runs the
     scan), the observation is checked, and only then is anything written, so
-    a bad line leaves the output path untouched.
+    a bad line leaves the output path untouched. When no trip qualifies,
+    adaptive execution drops the empty plan together with what it observed, so
+    the lines are then checked by a scan of their own.
     """
     if on_error not in decode.ON_ERROR:
         raise ValueError(f"on_error must be one of {decode.ON_ERROR}, not {on_error!r}")
@@ -76,8 +78,9 @@ def _report_job(
     rows = report(trips, order_by=ARRIVAL_ORDER)
     if observation is not None:
         rows = checkpointed(rows)
-        seen = observation.get
-        if seen["unusable"]:
+        if rows.isEmpty():
+            decode.check_lines(lines, used, where=("source_file",))
+        elif (seen := observation.get)["unusable"]:
             first = seen["first"]
             problem = (
                 spark.createDataFrame([(first["line"],)], "line string")

@@ -219,3 +219,23 @@ def test_strict_decode_of_line_table_names_the_header(spark, sf0001):
 
     with pytest.raises(InvalidTripLineError, match=r"field 0 \(vendor_id\) is malformed"):
         ingest.run_decode_trips(spark, sf0001, on_error="raise")
+
+
+@pytest.mark.parametrize("job", [jobs.airport_report_job, jobs.long_trip_report_job])
+@pytest.mark.parametrize(
+    "text, fails",
+    [("", False), ("VendorID,tpep_pickup_datetime\n", True), ("1,2019-06-01 00:05:00,2019-06-01 00:10:00,1,x,1\n", False)],
+)
+def test_strict_mode_without_qualifying_trips(spark, tmp_dir, job, text, fails):
+    """An empty file and one short city trip give an empty report; a header alone is still an unusable line."""
+    folder, out = os.path.join(tmp_dir, "in"), os.path.join(tmp_dir, "out")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "trips.csv"), "w") as file:
+        file.write(text)
+    if fails:
+        with pytest.raises(InvalidTripLineError, match="missing|malformed"):
+            job(spark, folder, out)
+        assert not os.path.exists(out)
+    else:
+        job(spark, folder, out)
+        assert read_report_csv(spark, out, "vendor_id INT").count() == 0

@@ -156,7 +156,7 @@ def test_file_jobs_equal_the_table_path(spark, seed, files):
         (jobs.long_trip_report_job, fld.LONG_TRIP_FIELDS, reports.long_trip_report, jobs.LONG_TRIP_REPORT_SCHEMA),
     ):
         out = os.path.join(folder, job.__name__)
-        job(spark, inbox, out)
+        job(spark, inbox, out, on_error="drop")
         from_files = sorted(tuple(r) for r in read_report_csv(spark, out, schema).collect())
         from_table = sorted(tuple(r) for r in report(decode.decode_trips(table, used=used)).collect())
         assert from_files == from_table
