@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions import fields as fld
-from farebox.operators.decode import keep_rows
 from farebox.plans.ingest import int_sql, time_sql, write_table
-from farebox.session import work_path
+from farebox.session import work_path, written
 from farebox.sources.tables import read_trip_lines
 
 # Columns of a trip line in field order, with their types.
@@ -52,8 +51,8 @@ def _decoded(text: Column, kind: str) -> Column:
     return F.when(text != "", text)
 
 
-def decode_all_fields(lines: DataFrame) -> DataFrame:
-    """seq, source_file and line with all trip columns and `valid`, whether the line is a whole trip."""
+def decode_all_fields(lines: DataFrame, keep: tuple[str, ...] = ("seq", "source_file", "line")) -> DataFrame:
+    """The `keep` columns with all trip columns and `valid`, whether the line is a whole trip."""
     parts = fld.split_fields(F.regexp_replace("line", r"\r\z", ""))
     columns, valid = [], F.lit(True)
     for index, (name, kind) in enumerate(TRIP_FIELDS.items()):
@@ -62,20 +61,20 @@ def decode_all_fields(lines: DataFrame) -> DataFrame:
         columns.append(value.alias(name))
         usable = value.isNotNull() | (text == "") if name in OPTIONAL else value.isNotNull()
         valid = valid & F.coalesce(usable, F.lit(False))
-    return lines.select("seq", "source_file", "line", *columns, valid.alias("valid"))
+    return lines.select(*keep, *columns, valid.alias("valid"))
 
 
 def archive_trips(lines: DataFrame, archive: str, quarantine: str) -> DataFrame:
     """Write the trips of `lines` to `archive` and unusable lines to `quarantine`; returns the archive.
 
     Of lines equal in all trip columns the one with the smallest seq stays.
-    Neither path may exist yet.
+    Neither path may exist yet. The lines are read and decoded once, into a
+    table that keeps the text of unusable lines only; both outputs come from it.
     """
-    decoded = decode_all_fields(lines)
-    rejected = decoded.select("seq", "source_file", "line", (~F.col("valid")).alias("rejected"))
-    write_table(keep_rows(rejected, "rejected"), quarantine)
-    trips = keep_rows(decoded.select("seq", *TRIP_FIELDS, "valid"), "valid")
-    once = trips.groupBy(*TRIP_FIELDS).agg(F.min("seq").alias("seq")).select("seq", *TRIP_FIELDS)
+    decoded = decode_all_fields(lines).withColumn("line", F.when(~F.col("valid"), F.col("line")))
+    decoded = written(decoded, "decoded-lines")
+    write_table(decoded.where("not valid").select("seq", "source_file", "line"), quarantine)
+    once = decoded.where("valid").groupBy(*TRIP_FIELDS).agg(F.min("seq").alias("seq")).select("seq", *TRIP_FIELDS)
     write_table(once, archive)
     return lines.sparkSession.read.parquet(archive)
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from farebox.plans import archive, event_time, fleet, ingest, jobs, progress, reports, trip_columns
+from farebox.plans import (
+    allowances, archive, event_time, fleet, ingest, jobs, progress, reports, trip_columns, upkeep, zones,
+)
 from farebox.streaming import table_reports
 from tests.support import assert_same_rows
 
@@ -19,6 +21,10 @@ CASES = {
     "vendor_daily_revenue": (fleet.run_vendor_daily_revenue, fleet.VENDOR_DAILY_REVENUE_SQL),
     "vendor_peak_load": (fleet.run_vendor_peak_load, fleet.VENDOR_PEAK_LOAD_SQL),
     "route_trip_times": (fleet.run_route_trip_times, fleet.ROUTE_TRIP_TIMES_SQL),
+    "airport_return_fares": (zones.run_airport_return_fares, zones.AIRPORT_RETURN_FARES_SQL),
+    "busy_pickup_spells": (zones.run_busy_pickup_spells, zones.BUSY_PICKUP_SPELLS_SQL),
+    "lateness_allowance_plan": (allowances.run_lateness_allowance_plan, allowances.LATENESS_ALLOWANCE_PLAN_SQL),
+    "airport_report_upkeep_job": (upkeep.run_airport_report_upkeep, upkeep.AIRPORT_REPORT_UPKEEP_SQL),
     "trip_archive_job": (archive.run_trip_archive_job, archive.TRIP_ARCHIVE_SQL),
     "long_trips_in_busy_windows": (reports.run_long_trips_in_busy_windows, reports.LONG_TRIPS_IN_BUSY_WINDOWS_SQL),
     "trip_minutes": (trip_columns.run_trip_minutes, trip_columns.TRIP_MINUTES_SQL),
