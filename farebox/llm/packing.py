@@ -16,6 +16,7 @@ import os
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,11 +37,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _encoders: dict[str, object] = {}
 
 
-def encoder(path: str):
-    """A function from text to ids for the byte-level vocabulary file at `path`.
+def byte_encoding(path: str):
+    """The byte-level vocabulary file at `path` as a tiktoken encoding.
 
-    The merges are run by tiktoken, which gives the ids that the tokenizers
-    library gives for this kind of file in about a fifth of the time.
+    It gives the ids that the tokenizers library gives for this kind of file in
+    about a fifth of the time.
     """
     if path not in _encoders:
         import tiktoken
@@ -52,7 +53,12 @@ def encoder(path: str):
         special = {t["content"]: t["id"] for t in parts["added_tokens"]}
         ranks = {bytes(chars[c] for c in t): i for t, i in parts["model"]["vocab"].items() if t not in special}
         _encoders[path] = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
-    return lambda text, e=_encoders[path]: e.encode_to_numpy(text, allowed_special="all")
+    return _encoders[path]
+
+
+def encoder(path: str):
+    """A function from text to ids for the byte-level vocabulary file at `path`."""
+    return partial(byte_encoding(path).encode_to_numpy, allowed_special="all")
 
 
 def _cut(path: str):
