@@ -33,6 +33,7 @@ from farebox.sources.tables import read_table
 
 #: Up to so many distinct id pairs are sent to every executor (about 60 bytes each); beyond, the join shuffles.
 BROADCAST_PAIRS = 2_000_000
+BLOCK_BYTES = 1 << 19
 
 LINKS = "row long, doc_id long, n_a long, n_b long, n_groups long, n_overlaps long, n_links long, groups_sha256 string, a array<int>, b array<int>, times array<long>"
 
@@ -46,10 +47,9 @@ class Rows:
     weights: np.ndarray
 
     @classmethod
-    def of(cls, rows: np.ndarray, columns: np.ndarray, n_rows: int, weights: np.ndarray | None = None) -> Rows:
-        """From entries sorted by row."""
-        weights = np.ones(len(rows), np.int64) if weights is None else weights
-        return cls(np.searchsorted(rows, np.arange(n_rows + 1)), columns, weights)
+    def of(cls, sizes: np.ndarray, columns: np.ndarray, weights: np.ndarray | None = None) -> Rows:
+        """From the number of entries in each row, and the entries row by row."""
+        return cls(np.concatenate(([0], np.cumsum(sizes))), columns, np.ones(len(columns), np.int64) if weights is None else weights)
 
     def times(self, other: Rows) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Every term of the product with `other`, by row: row, column, weight. Equal places are not yet added up."""
@@ -71,13 +71,24 @@ def _changes(*columns: np.ndarray) -> np.ndarray:
 
 
 def overlaps(a_sizes: np.ndarray, b_sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Token numbers of every two tokens that share a byte, in text order; both cut the same bytes."""
-    n = int(a_sizes.sum())
-    tokens_to_bytes = Rows.of(np.repeat(np.arange(len(a_sizes)), a_sizes), np.arange(n), len(a_sizes))
-    bytes_to_tokens = Rows.of(np.arange(n), np.repeat(np.arange(len(b_sizes)), b_sizes), n)
-    a, b, _ = tokens_to_bytes.times(bytes_to_tokens)
-    once = _changes(a, b)
-    return a[once], b[once]
+    """Token numbers of every two tokens that share a byte, in text order; both cut the same bytes.
+
+    The product is taken for the tokens of about BLOCK_BYTES at a time.
+    """
+    a_ends, b_ends = np.cumsum(a_sizes), np.cumsum(b_sizes)
+    found, first, begin = [], 0, 0
+    while first < len(a_sizes):
+        last = max(first + 1, int(np.searchsorted(a_ends, begin + BLOCK_BYTES, "right")))
+        end = int(a_ends[last - 1])
+        low, high = np.searchsorted(b_ends, (begin, end - 1), "right")
+        inside = np.diff(np.concatenate(([begin], b_ends[low:high], [end])))
+        tokens_to_bytes = Rows.of(a_sizes[first:last], np.arange(end - begin))
+        bytes_to_tokens = Rows.of(np.ones(end - begin, np.int64), np.repeat(np.arange(low, high + 1), inside))
+        a, b, _ = tokens_to_bytes.times(bytes_to_tokens)
+        once = _changes(a, b)
+        found.append((a[once] + first, b[once]))
+        first, begin = last, end
+    return tuple(np.concatenate(side) for side in zip(*found, strict=True))
 
 
 def _grouped(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -87,21 +98,22 @@ def _grouped(groups: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarra
 
 
 class Pair:
-    """Two tokenizers: ids of texts, bytes of ids, and ids written out with what may follow them."""
+    """Two tokenizers: ids of texts, bytes of ids, and ids written out, each with a mark after it."""
 
     def __init__(self, bytes_path: str, pieces_path: str):
         from sentencepiece import SentencePieceProcessor
 
         self.first = byte_encoding(bytes_path)
         self.second = SentencePieceProcessor(model_file=pieces_path)
-        self.a_bytes = [self.first.decode_single_token_bytes(i) for i in range(self.first.n_vocab)]
+        a_bytes = [self.first.decode_single_token_bytes(i) for i in range(self.first.n_vocab)]
         piece, n = self.second.id_to_piece, self.second.vocab_size()
         self.b_bytes = [
             bytes([int(piece(i)[3:5], 16)]) if self.second.is_byte(i) else piece(i).replace("\u2581", " ").encode() for i in range(n)
         ]
-        self.sizes = [np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes)]
-        self.width = max(len(self.a_bytes), n)
-        self.written = [f"{i}{mark}" for mark in ",|;" for i in range(self.width)]
+        self.sizes = [np.array([len(t) for t in table]) for table in (a_bytes, self.b_bytes)]
+        self.width = max(len(a_bytes), n)
+        marked = [f"{i}{mark}".encode() for mark in ",|;" for i in range(self.width)]
+        self.written = np.array(marked, "S6").view(np.uint8).reshape(-1, 6)
 
     def ids(self, texts: list[bytes | None]) -> tuple[list[np.ndarray], list[np.ndarray]]:
         """Ids of every text by both, empty where they do not give back a space and the text."""
@@ -112,9 +124,10 @@ class Pair:
         for i, text, b in zip(filled, plain, self.second.encode(plain, num_threads=1), strict=True):
             whole = b" " + texts[i]
             if b"".join(map(self.b_bytes.__getitem__, b)) == whole:
-                a = self.first.encode_ordinary(" " + text)
-                if b"".join(map(self.a_bytes.__getitem__, a)) == whole:
-                    first[i], second[i] = np.array(a, np.int64), np.array(b, np.int64)
+                # A byte-level vocabulary never changes a text, so sizes are enough to tell.
+                a = self.first.encode_to_numpy(" " + text, disallowed_special=()).astype(np.int64)
+                if self.sizes[0][a].sum() == len(whole):
+                    first[i], second[i] = a, np.array(b, np.int64)
         return first, second
 
     def link(self, texts: list[bytes | None]) -> list[tuple]:
@@ -132,8 +145,8 @@ class Pair:
         text_of = np.repeat(np.arange(len(texts)), [len(x) for x in firsts])[_changes(a_group)]  # by group
 
         ids, other = _grouped(a_group, a), _grouped(b_group, b)
-        by_id = Rows.of(np.arange(len(ids[0])), ids[0], len(ids[0]), ids[2])
-        by_group = Rows.of(other[0], other[1], n_groups, other[2])
+        by_id = Rows.of(np.ones(len(ids[0]), np.int64), ids[0], ids[2])
+        by_group = Rows.of(np.bincount(other[0], minlength=n_groups), other[1], other[2])
         row, linked, times = by_id.times(by_group)
         keys = (text_of[ids[0][row]] * self.width + ids[1][row]) * self.width + linked
         order = np.argsort(keys, kind="stable")
@@ -150,8 +163,8 @@ class Pair:
         out = []
         for i, (x, y) in enumerate(zip(firsts, seconds, strict=True)):
             own = slice(bounds[i], bounds[i + 1])
-            line = "".join(map(self.written.__getitem__, lines[tokens[i] : tokens[i + 1]].tolist()))
-            digest = hashlib.sha256(line[:-1].encode()).hexdigest() if line else ""
+            line = self.written[lines[tokens[i] : tokens[i + 1]]].tobytes().translate(None, b"\0")
+            digest = hashlib.sha256(line[:-1]).hexdigest() if line else ""
             out.append((
                 len(x), len(y), int(groups[i]), int(steps[i]), int(times[own].sum()), digest,
                 pair[own] // self.width, pair[own] % self.width, times[own],
@@ -191,7 +204,7 @@ def token_links(docs: DataFrame, bytes_path: str, pieces_path: str) -> DataFrame
         key = bytes_path, pieces_path
         pair = _pairs.get(key) or _pairs.setdefault(key, Pair(*key))
         for batch in batches:
-            for row, texts in text_slices(batch.column("text")):
+            for row, texts in text_slices(batch.column("text"), BLOCK_BYTES):
                 columns = list(zip(*pair.link(texts), strict=True))
                 own = [batch.column(c).slice(row, len(texts)) for c in ("row", "doc_id")]
                 arrays = own + [pa.array(c, t) for c, (_, t) in zip(columns, fields[2:], strict=True)]

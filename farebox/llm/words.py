@@ -84,13 +84,13 @@ def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
     return mix(total)
 
 
-def text_slices(column: pa.Array) -> Iterator[tuple[int, list[bytes | None]]]:
-    """Consecutive slices of a string column as bytes, each with its first row number."""
+def text_slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[tuple[int, list[bytes | None]]]:
+    """Consecutive slices of a string column as bytes, `most` long unless one text is longer, each with its first row number."""
     texts: list[bytes | None] = []
     first = size = 0
     for row, value in enumerate(column.cast(pa.binary())):
         text = value.as_py()
-        if texts and size + len(text or b"") > SLICE_BYTES:
+        if texts and size + len(text or b"") > most:
             yield first, texts
             texts, first, size = [], row, 0
         texts.append(text)
