@@ -1,18 +1,19 @@
 """Personal data in texts: candidate spans scored by boosted trees.
 
 High-recall patterns propose spans of several kinds, which may overlap. Spans
-that their kind's own rules confirm are always taken. For the others, boosted
-trees judge format and context: they are trained on all candidates of the
-confirmable kinds, confirmed or refuted by those rules, without seeing the
-rules' outcome. Features are yes-or-no questions, so the candidates reduce to a
-table of counts by answers, and the trees' scores to a lookup by answers. The
-threshold is the lowest score at which enough of the training spans are right.
-Everything runs as native expressions.
+that their kind's own rules confirm are always taken. For the kinds without such
+rules, boosted trees judge format and context. They learn from made-up labelled
+sentences, so the same text gives the same spans in every table. Features are
+yes-or-no questions, so the trees' scores reduce to a lookup by kind and answers.
+Each kind has a threshold of its own, the lowest score at which enough spans are
+right in sentences that the trees have not seen. Everything runs as native
+expressions, in one pass over the texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import groupby
 
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
@@ -20,11 +21,13 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.pii_examples import iban_remainder, labelled_sentences
 from farebox.llm.spans import located
 from farebox.session import checkpointed
 from farebox.sources.tables import read_table
 
-PRECISION = 0.9
+#: Share of accepted spans that have to be right in the sentences kept for calibration.
+PRECISION = 0.95
 CONTEXT = 30
 
 
@@ -75,9 +78,17 @@ GENERATORS: list[tuple[str, str, str, Callable[[Column], Column] | None]] = [
     ("local_phone", "", r"(?<![0-9+])\(?[0-9]{3}\)?[\x20.-][0-9]{3}[\x20.-][0-9]{4}(?![0-9])", None),
     ("national_id", "-", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", None),
     ("iban", "", _iban_pattern(), None),
-    ("masked_email", "at", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}", None),
+    ("masked_email", "at", r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]{1,64}\x20?[(\[]at[)\]]\x20?[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})*", None),
 ]
 BASE_KINDS = ["email", "ip", "card", "phone"]
+ADDED_KINDS = [kind for kind, *_ in GENERATORS if kind not in BASE_KINDS]
+
+
+def _could_be_right(text: Column) -> Column:
+    """Whether an IBAN's check digits are right, or a nine-digit national id lies in the ranges given out; else false."""
+    national = text.rlike(r"\A(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\z")
+    return national | F.when(text.rlike(r"\A[A-Z]{2}[0-9]{2}"), iban_remainder(text) == 1).otherwise(False)
+
 
 #: Questions about a span (its text, what stands before it).
 FEATURES: list[Callable[[Column, Column], Column]] = [
@@ -90,7 +101,8 @@ FEATURES: list[Callable[[Column, Column], Column]] = [
     lambda text, before: before.rlike(r"(?i)\b(?:call|phone|tel|mobile|fax|contact|mail|reach|write)\b"),
     lambda text, before: before.rlike(r"(?i)\b(?:card|account|iban|ssn|id|number|address|server|host)\b"),
     lambda text, before: before.rlike(r"[0-9][.,:/-]?$"),
-    lambda text, before: before.rlike(r"(?i)\b(?:version|release|page|isbn|figure|section|table)\b"),
+    lambda text, before: before.rlike(r"(?i)\b(?:version|release|page|isbn|figure|section|table|order|invoice|part|serial|model|tracking|licence|code)\b"),
+    lambda text, before: _could_be_right(text),
 ]
 
 
@@ -117,42 +129,61 @@ def _candidates(text: Column) -> Column:
     return F.concat(*groups)
 
 
-def _accepted_answers(spans: DataFrame) -> list[int]:
-    """The answers whose boosted score reaches the calibrated threshold."""
-    spark = spans.sparkSession
-    names = [f"f{k}" for k in range(len(FEATURES))]
-    ask = [F.col("answers").bitwiseAND(1 << k).cast("boolean").cast("double").alias(n) for k, n in enumerate(names)]
-    counts = checkpointed(spans.where("confirmed is not null").groupBy("answers", "confirmed").agg(F.count(F.lit(1)).alias("n")).coalesce(1))
-    table = counts.select("answers", F.col("confirmed").cast("double").alias("label"), F.col("n").cast("double").alias("n"), *ask)
-    known = counts.groupBy("answers").agg(F.sum(F.when(F.col("confirmed"), F.col("n")).otherwise(0)).alias("right"), F.sum("n").alias("n")).collect()
-    if not 0 < sum(r["right"] for r in known) < sum(r["n"] for r in known):
-        return []  # nothing to tell apart
+def _accepted_answers(spark: SparkSession) -> dict[int, str]:
+    """For each added kind's number, a 1 or 0 by answers: whether their boosted score reaches the kind's threshold."""
+    numbers = {kind: k for k, (kind, *_) in enumerate(GENERATORS) if kind in ADDED_KINDS}
+    names = [f"f{k}" for k in range(len(FEATURES))] + [f"is_{kind}" for kind in numbers]
+    asked = [F.col("answers").bitwiseAND(1 << k).cast("boolean") for k in range(len(FEATURES))] + [F.col("kind") == k for k in numbers.values()]
+    ask = [question.cast("double").alias(name) for question, name in zip(asked, names, strict=True)]
+    spans = labelled_sentences(spark).select("id", "personal", F.col("kind").alias("name"), F.explode(_candidates(F.col("text"))).alias("s"))
+    own = F.get(F.array(*[F.lit(kind) for kind, *_ in GENERATORS]), F.col("s.kind")) == F.col("name")
+    rows = spans.where(own).groupBy(
+        "s.kind", "s.answers", F.col("personal").cast("double").alias("label"), (F.xxhash64("id") % 2 == 0).alias("learn")
+    ).agg(F.count(F.lit(1)).cast("double").alias("n"))
+    counts = checkpointed(rows.coalesce(1))
     join = VectorAssembler(inputCols=names, outputCol="features")
-    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=8, maxDepth=3, seed=1).fit(join.transform(table))
-    every = spark.range(1 << len(FEATURES), numPartitions=1).select(F.col("id").cast("int").alias("answers"))
-    scored = model.transform(join.transform(every.select("answers", *ask)))
-    scores = {r["answers"]: r["p"] for r in scored.select("answers", F.get(vector_to_array("probability"), F.lit(1)).alias("p")).collect()}
-    right = total = 0
-    threshold = 2.0
-    for row in sorted(known, key=lambda r: -scores[r["answers"]]):
-        right, total = right + row["right"], total + row["n"]
-        if right >= PRECISION * total:
-            threshold = scores[row["answers"]]
-    return sorted(a for a, score in scores.items() if score >= threshold)
+    model = GBTClassifier(labelCol="label", weightCol="n", maxIter=10, maxDepth=4, seed=1).fit(join.transform(counts.where("learn").select("label", "n", *ask)))
+    every = spark.range(1 << len(FEATURES), numPartitions=1).select(
+        F.col("id").cast("int").alias("answers"), F.explode(F.array(*[F.lit(k) for k in numbers.values()])).alias("kind")
+    )
+    scored = model.transform(join.transform(every.select("kind", "answers", *ask)))
+    scores = {(r["kind"], r["answers"]): r["p"] for r in scored.select("kind", "answers", F.get(vector_to_array("probability"), F.lit(1)).alias("p")).collect()}
+    unseen = counts.where("not learn").collect()
+    accepted = {}
+    for kind in numbers.values():
+        right = total = 0
+        threshold = 2.0
+        own_rows = sorted((r for r in unseen if r["kind"] == kind), key=lambda r: -scores[kind, r["answers"]])
+        for score, group in groupby(own_rows, key=lambda r: scores[kind, r["answers"]]):
+            for row in group:
+                right, total = right + row["n"] * row["label"], total + row["n"]
+            if right >= PRECISION * total:
+                threshold = score
+        accepted[kind] = "".join("1" if scores[kind, a] >= threshold else "0" for a in range(1 << len(FEATURES)))
+    return accepted
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """`docs` with a column `spans` of the personal data in `text`: kind, start, end, confirmed.
 
     Places are code points, the end exclusive; spans are sorted by start, then
-    kind, and may overlap. Null texts count as empty and have none. An existing
-    column `spans` is replaced; all others and all rows are kept.
+    kind, and may overlap, but none that the trees add lies inside a confirmed
+    one. Null texts count as empty and have none. An existing column `spans` is
+    replaced; all others and all rows, repeated ones too, are kept.
     """
     text = F.coalesce(F.col("text"), F.lit(""))
-    proposed = checkpointed(docs.withColumn("spans", _candidates(text)))
-    good = _accepted_answers(proposed.select(F.explode("spans").alias("s")).select("s.*"))
-    accepted = F.array(*[F.lit(a) for a in good]).cast("array<int>")
-    kept = F.filter("spans", lambda s: F.coalesce(s["confirmed"], F.array_contains(accepted, s["answers"])))
+    accepted = F.lit(None).cast("string")
+    tables = _accepted_answers(docs.sparkSession)
+
+    def good(s: Column) -> Column:
+        table = accepted
+        for kind, answers in tables.items():
+            table = F.when(s["kind"] == kind, answers).otherwise(table)
+        return F.coalesce(s["confirmed"], F.substring(table, s["answers"] + 1, F.lit(1)) == "1")
+
+    proposed = docs.withColumn("spans", F.filter(_candidates(text), good))
+    inside = lambda s: F.exists("spans", lambda c: c["confirmed"] & (c["start"] <= s["start"]) & (s["end"] <= c["end"]))
+    kept = F.filter("spans", lambda s: s["confirmed"].isNotNull() | ~F.coalesce(inside(s), F.lit(False)))
     names = F.array(*[F.lit(kind) for kind, *_ in GENERATORS])
     shown = F.transform(
         F.array_sort(F.transform(kept, lambda s: F.struct(s["start"].alias("start"), s["kind"].alias("number"), s["end"].alias("end"), s["confirmed"].alias("c")))),

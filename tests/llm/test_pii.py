@@ -1,8 +1,9 @@
 """Personal data against Python's regular expressions; all values are made up for the test."""
 
+import hashlib
 import re
 
-from farebox.llm.pii import find_personal_data, redact
+from farebox.llm.pii import find_personal_data, redact, run_personal_data
 
 
 def _luhn(digits):
@@ -53,3 +54,34 @@ def test_iban_with_a_short_last_group(spark):
     found = {r.doc_id: r.text for r in redact(docs).collect()}
     assert [found[i] for i in range(len(ibans))] == ["IBAN <iban>, BIC"] * len(ibans)
     assert found[len(ibans)] == "account <iban> 12 EUR"
+
+
+# One value of each added kind, and things of the same shape that are not personal.
+ALONE = {
+    "pay DE89 3704 0044 0532 0130 00 now": "pay <iban> now",
+    "GB29NWBK60161331926819": "<iban>",
+    "SSN 078-05-1120.": "SSN <national_id>.",
+    "219-09-9999": "<national_id>",
+    "Call 683 555-0193 or (683) 555-0194": "Call <local_phone> or <local_phone>",
+    "ann(at)example.org, bob [at] mail.example.com!": "<masked_email>, <masked_email>!",
+    "part no. 683-555-0193, serial DE11 3704 0044 0532 0130 00": None,
+    "order 078-05-1120, version 1.2": None,
+}
+
+
+def test_added_kinds_do_not_depend_on_other_rows(spark, data_root):
+    own = spark.createDataFrame([(-1 - i, text) for i, text in enumerate([*ALONE, *ALONE])], "doc_id long, text string")
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").select("doc_id", "text")
+    for docs in (own, own.union(documents)):
+        found = {r.doc_id: r.text for r in redact(docs).where("doc_id < 0").collect()}
+        assert [found[-1 - i] for i in range(2 * len(ALONE))] == [new or text for text, new in ALONE.items()] * 2
+
+
+def test_registered_columns_follow_from_the_spans(spark, tmp_dir):
+    spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string").write.parquet(f"{tmp_dir}/documents.parquet")
+    for row in run_personal_data(spark, tmp_dir).collect():
+        base = _brute(TEXTS[row.doc_id])
+        assert (row.n_email, row.n_ip, row.n_card, row.n_phone) == tuple(sum(k == kind for k, *_ in base) for kind in ("email", "ip", "card", "phone"))
+        shown = [":".join(map(str, span)) for span in base]
+        assert row.base_sha256 == hashlib.sha256(",".join(shown).encode()).hexdigest()
+        assert set(shown) <= set(row.spans.split(",")) | {""}
