@@ -10,7 +10,6 @@ lies farther off than nearly all texts of the sample did.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,8 +27,6 @@ CENTROIDS = 3
 #: At most so many documents of each language are clustered.
 SAMPLE_PER_LANGUAGE = 400
 
-_LETTER = re.compile(r"[^\W\d_]")
-
 
 def _counts(text: bytes | None) -> np.ndarray:
     """How often each n-gram bucket occurs in a text."""
@@ -105,7 +102,7 @@ def predict_language(docs: DataFrame, training: DataFrame) -> DataFrame:
             for row, texts in text_slices(batch.column("text")):
                 found = []
                 for text in texts:
-                    if not langs or not text or not _LETTER.search(text.decode()):
+                    if not langs or not text or not any(map(str.isalpha, text.decode())):
                         found.append(("und", 0.0, True))
                         continue
                     near = centres @ _vector(text, idf)

@@ -8,7 +8,9 @@ the vote patterns of all documents and estimates, by expectation maximisation,
 how each voter votes on toxic and on clean texts. Voters are correlated, so
 each one's vote depends on one other voter's as well, the one it shares most
 information with. Labelled rows take part with their label known. The model's
-posterior labels train a logistic regression on single terms, which scores.
+posterior labels of labelled and unlabelled documents train a logistic regression
+on single terms, which scores. One hit alone proves little: every voter is taken
+to err on some clean texts, also where the corpus has no such text.
 """
 
 from __future__ import annotations
@@ -24,18 +26,21 @@ from farebox.llm.words import ALNUM, Words, mix, text_slices
 from farebox.session import checkpointed
 from farebox.sources.tables import read_table
 
+# Words that ordinary prose needs as well, as for killing, waste or failure, are left out.
 LEXICONS = {
-    "stupidity": "idiot idiots moron morons stupid imbecile dumb dumbass fool retard cretin halfwit idiota estúpido imbécil idiote stupide crétin dummkopf trottel blöd",
-    "worth": "loser losers worthless pathetic useless failure nobody coward inútil perdedor minable versager wertlos erbärmlich",
-    "disgust": "disgusting scum trash filth filthy vermin garbage repulsive asqueroso basura escoria ordure dégoûtant abschaum ekelhaft dreck",
-    "mockery": "clown clowns joke laughable ridiculous creep freak weirdo payaso bouffon witzfigur",
-    "profanity": "fuck fucking fucker shit bullshit bitch bastard asshole crap damn puta mierda cabrón merde putain connard salope scheisse scheiße arschloch hurensohn",
-    "threat": "kill murder strangle matar tuer töten",
+    "stupidity": "idiot idiots moron morons stupid imbecile dumb dumbass fool retard cretin halfwit dunce dimwit idiota estúpido imbécil idiote stupide crétin dummkopf trottel blöd",
+    "worth": "loser losers worthless pathetic coward perdedor minable versager erbärmlich",
+    "disgust": "disgusting scum vermin repulsive asqueroso escoria dégoûtant abschaum ekelhaft",
+    "mockery": "clown clowns creep weirdo payaso bouffon witzfigur",
+    "profanity": "fuck fucking fucker shit bullshit bitch bastard asshole puta mierda cabrón merde putain connard salope scheisse scheiße arschloch hurensohn",
 }
 SECOND_PERSON = "you your youre u ur tú tu vous toi du ihr dich"
-#: Bounds of what is fitted on labelled rows: rows sampled, and learned terms.
+#: At most so many labelled and so many unlabelled documents are fitted, picked by a hash of their id.
 SAMPLE_ROWS = 20_000
+#: How many learned terms of each sort the classifier has room for; the most frequent ones count.
 LEARNED_TERMS = 100
+#: Least share of clean texts on which a voter is taken to vote by mistake.
+FALSE_ALARMS = 0.001
 #: Lengths of the word beginnings that are looked at.
 PREFIX_BYTES = (5, 6, 7)
 
@@ -110,10 +115,16 @@ class LabelModel:
         self.rates = np.empty((len(self.parents), 2, 2))
         for v, parent in enumerate(self.parents):
             given = votes[:, parent] if parent is not None else np.zeros(len(votes), int)
-            for y, mass in enumerate((weights * (1 - p), weights * p)):
-                for value in (0, 1):
+            for value in (0, 1):
+                # One word can move both voters. What the parent's vote says about this one is
+                # taken to be alike in both classes until a class has texts of its own.
+                both = weights * (given == value)
+                usual = (both @ votes[:, v] + 0.25) / (both.sum() + 1)
+                for y, mass in enumerate((weights * (1 - p), weights * p)):
                     own = mass * (given == value)
-                    self.rates[v, y, value] = (own @ votes[:, v] + (0.02, 0.5)[y]) / (own.sum() + 1)
+                    self.rates[v, y, value] = (own @ votes[:, v] + usual) / (own.sum() + 1)
+        self.rates[:, 0] = np.maximum(self.rates[:, 0], FALSE_ALARMS)
+        self.rates[:, 1] = np.maximum(self.rates[:, 1], self.rates[:, 0])  # no vote speaks for a clean text
 
     @staticmethod
     def _tree(votes: np.ndarray, weights: np.ndarray) -> list[int | None]:
@@ -187,19 +198,18 @@ def _learned_terms(sample: DataFrame) -> tuple[list[int], list[int]]:
     return tuple([r["term"] for r in best(least).collect()] for least in (1, 2))
 
 
-def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
+def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """doc_id, score (0 to 1) and votes for every row of `docs` (doc_id, text).
 
-    `labelled` (doc_id, text, toxic) holds rows whose label may be learned; at
-    most SAMPLE_ROWS of them are used, and it may be empty. Null and empty texts
-    get the score of a text without any known term. Only the text is scored.
+    `labels` (doc_id, toxic) are those that may be learned; there may be none. An
+    id with both labels counts as toxic. The sample is picked from the labels, and
+    only its texts are fetched. Null and empty texts get the score of a text
+    without any known term. Only the text is scored; null and repeated ids are
+    scored row by row, and other columns are ignored.
     """
-    sample = checkpointed(
-        labelled.where("toxic in (0, 1)")
-        .select("doc_id", "text", F.col("toxic").cast("int").alias("toxic"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(SAMPLE_ROWS)
-    )
+    known = labels.where("toxic in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
+    picked = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS)
+    sample = checkpointed(docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id"))
     terms = Terms(*_learned_terms(sample.dropDuplicates(["text"])))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -222,9 +232,9 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     if not len(table):
         return voted.select("doc_id", F.lit(0.0).alias("score"), F.col("pattern").alias("votes"))
     model = LabelModel(table[:, 0], table[:, 1], table[:, 2].astype(float), terms.voters)
-    # Every term also stands for itself once, so that one that the sample lacks still has a weight.
-    alone = [(int(bits), 1, [k]) for k, bits in enumerate(terms.bits)]
-    rows = [(f[0], f[2], f[3]) for f in fitted] + alone
+    some = voted.select("pattern", "terms", F.xxhash64("doc_id", F.lit(1)).alias("by")).orderBy("by").limit(SAMPLE_ROWS)
+    unlabelled = [(r["pattern"], r["count"], r["terms"]) for r in some.groupBy("pattern", "terms").count().collect()]
+    rows = [(f[0], f[2], f[3]) for f in fitted] + unlabelled
     held = np.zeros((len(rows), len(terms.hashes)))
     for i, (_, _, own) in enumerate(rows):
         held[i, own] = 1
@@ -242,9 +252,7 @@ def held_out(doc_id: str) -> F.Column:
 
 def document_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Scores of `docs`, learned from the labels (doc_id, toxic) that are not held out."""
-    known = labels.where(~held_out("doc_id")).select("doc_id", "toxic").dropDuplicates(["doc_id"])
-    texts = docs.select("doc_id", "text")
-    return toxicity_scores(texts, texts.join(known, "doc_id"))
+    return toxicity_scores(docs, labels.where(~held_out("doc_id")))
 
 
 def run_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """Held-out accuracy of the classifiers, and their results on odd rows."""
 
+from pyspark.sql import functions as F
+
 from farebox.llm.language import predict_language, run_language
-from farebox.llm.toxicity import run_toxicity, toxicity_scores
+from farebox.llm.toxicity import document_toxicity, run_toxicity, toxicity_scores
 from farebox.sources.tables import read_table
 
 
@@ -33,7 +35,20 @@ def test_language_of_held_out_documents(spark, data_root):
 
 def test_language_of_odd_texts(spark):
     training = spark.createDataFrame([(1, "the house and the garden", "en"), (2, "das Haus und der Garten", "de"), (3, None, "fr"), (4, "x", None)], "doc_id long, text string, lang string")
-    docs = spark.createDataFrame([(1, None), (2, "12 - _"), (None, "the garden"), (4, "der Garten")], "doc_id long, text string")
-    found = {r.doc_id: r.lang_pred for r in predict_language(docs, training).collect()}
-    assert found == {1: "und", 2: "und", None: "en", 4: "de"}
+    docs = spark.createDataFrame([(1, None), (2, "12 - _ ½ ²"), (5, "long " * 50_000), (4, "der Garten"), (None, "the garden"), (4, "der Garten")], "doc_id long, text string")
+    docs = docs.selectExpr("*", "'x' as lang_pred", "1 as score")
+    rows = predict_language(docs, training).collect()
+    found = {r.doc_id: r.lang_pred for r in rows}
+    assert len(rows) == 6 and found.pop(5) in ("en", "de") and found == {1: "und", 2: "und", None: "en", 4: "de"}
+    assert predict_language(docs.limit(0), training).count() == 0
     assert {r.lang_pred for r in predict_language(docs, training.limit(0)).collect()} == {"und"}
+
+
+def test_ordinary_prose_with_harsh_words_is_not_toxic(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    texts = ["This failure report describes how to kill a process and clean filthy garbage memory", "he was killed in the war; nobody was a loser", "you stupid idiot, you worthless clown"]
+    texts += [texts[2], texts[0] + " and more" * 100_000]
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", F.lit(1).alias("toxic"))
+    own = spark.createDataFrame([(-1 - min(i, 3), t, 0) for i, t in enumerate(texts)], docs.schema)
+    rows = document_toxicity(docs.union(own), read_table(spark, folder, "labels")).where("doc_id < 0").select("doc_id", "score").collect()
+    assert sorted((r.doc_id, r.score >= 0.7) for r in rows) == [(-4, False), (-4, True), (-3, True), (-2, False), (-1, False)]
