@@ -2,6 +2,7 @@
 
 Each stage takes what the one before kept, written as Parquet below the shared
 checkpoint folder. All stages but the last return the columns of documents.
+Documents whose doc_id is null or repeated are judged row by row like all others.
 """
 
 from __future__ import annotations
@@ -13,33 +14,50 @@ from farebox.llm.decontaminate import benchmark_matches
 from farebox.llm.minhash_dedup import near_duplicates
 from farebox.llm.packing import default_tokenizer, pack
 from farebox.llm.pii import redact
-from farebox.llm.toxicity import document_toxicity
-from farebox.session import work_path
+from farebox.llm.toxicity import held_out, toxicity_scores
+from farebox.session import work_path, written
 from farebox.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without the rejected ids; rows whose id is null stay."""
-    return docs.join(rejected.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """`docs` written with a number of its own, `row`, for every row, whatever its doc_id."""
+    return written(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+
+
+def _texts(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("row").alias("doc_id"), "text")
+
+
+def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of `rows` whose number is no doc_id of `rejected`."""
+    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose toxicity score is below TOXIC_SCORE."""
-    scores = document_toxicity(docs, read_table(spark, sf_dir, "labels"))
-    return _without(docs, scores.where(F.col("score") >= TOXIC_SCORE))
+    rows = _keyed(docs)
+    labels = read_table(spark, sf_dir, "labels").where(~held_out("doc_id")).select("doc_id", "toxic")
+    known = rows.select("row", "doc_id").join(labels, "doc_id").select(F.col("row").alias("doc_id"), "toxic")
+    return _without(rows, toxicity_scores(_texts(rows), known).where(F.col("score") >= TOXIC_SCORE))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the least doc_id."""
-    return _without(docs, near_duplicates(docs).where(~F.col("kept")))
+    """One document of each group of near duplicates: the one with the least doc_id, one without an id last."""
+    rows = _keyed(docs)
+    groups = near_duplicates(_texts(rows)).select(F.col("doc_id").alias("row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "row")
+    members = written(groups.join(rows.select("row", "doc_id"), "row").select("row", "component_id", order.alias("order")), "corpus-groups")
+    kept = members.groupBy("component_id").agg(F.min("order").alias("least")).select(F.col("least.row").alias("row"))
+    return _without(rows, members.join(kept, "row", "left_anti").select(F.col("row").alias("doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    found = benchmark_matches(docs, read_table(spark, sf_dir, "benchmark"))
-    return _without(docs, found.where(F.size("items") > 0))
+    rows = _keyed(docs)
+    found = benchmark_matches(_texts(rows), read_table(spark, sf_dir, "benchmark"))
+    return _without(rows, found.where(F.size("items") > 0))
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
