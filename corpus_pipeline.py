@@ -7,7 +7,8 @@ Documents whose doc_id is null or repeated are judged row by row like all others
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.decontaminate import benchmark_matches
@@ -19,11 +20,25 @@ from farebox.session import work_path, written
 from farebox.sources.tables import read_table
 
 TOXIC_SCORE = 0.7
+#: More rows than one Parquet file holds.
+ROWS_PER_FILE = 1 << 40
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
-    """`docs` written with a number of its own, `row`, for every row, whatever its doc_id."""
-    return written(docs.withColumn("row", F.monotonically_increasing_id()), "corpus-rows")
+    """`docs` with a number of its own, `row`, for every row, whatever its doc_id.
+
+    It is the row's place in its Parquet file, so it stays the same however often
+    the files are read and no text is copied. Rows that come from no single scan
+    are written first.
+    """
+    try:
+        placed = docs.select("*", F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("place"))
+    except AnalysisException:
+        docs = written(docs, "corpus-rows")
+        return _keyed(docs)
+    files = placed.select("file").distinct().withColumn("number", F.row_number().over(Window.orderBy("file")).cast("long"))
+    files = written(files, "corpus-files")
+    return placed.join(files, "file").withColumn("row", F.col("number") * ROWS_PER_FILE + F.col("place")).drop("file", "number", "place")
 
 
 def _texts(rows: DataFrame) -> DataFrame:
