@@ -19,7 +19,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -129,20 +128,25 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     """vec_id, n_links, component_id and kept for every row of `vectors` (vec_id, embedding).
 
     Two vectors are linked if their cosine, in double precision, is at least
-    `cosine`. Vectors that are null, zero, hold a null or non-finite component,
-    or differ in length from most of the sample are linked with nothing, and
-    neither is a row with a null vec_id. component_id is the least vec_id
-    reachable by links; `kept` marks the vector that bears it.
+    `cosine`. Vectors that are null, zero, or hold a null or non-finite component
+    are linked with nothing, and neither is a row with a null vec_id. Vectors of
+    different lengths are never linked; each length has an index of its own.
+    component_id is the least vec_id reachable by links; `kept` marks the vector
+    that bears it. vec_id must be unique: a repeated one counts once per row.
     """
     rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
     finite = F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    usable = rows.where(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0))
+    good = F.coalesce(F.col("vec_id").isNotNull() & finite & F.exists("v", lambda x: x != 0), F.lit(False))
+    found = rows.where(~good).select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
+    for (width,) in sorted(rows.where(good).select(F.size("v")).distinct().collect()):
+        found = found.union(_links_of_width(rows.where(good & (F.size("v") == width)), width, cosine))
+    return found
+
+
+def _links_of_width(usable: DataFrame, width: int, cosine: float) -> DataFrame:
+    """The columns of `vector_links` for usable vectors of one length."""
     sample = [r["v"] for r in usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).collect()]
-    if not sample:
-        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sizes = pd.Series([len(v) for v in sample]).mode()
-    width = int(sizes[0])
-    x = np.array([v for v in sample if len(v) == width])
+    x = np.array(sample)
     x /= np.abs(x).max(axis=1, keepdims=True)
     lists = int(min(MAX_LISTS, max(16, usable.count() ** 0.5)))
     x /= np.linalg.norm(x, axis=1, keepdims=True)
@@ -161,7 +165,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("vec_id"), unit, pa.array(list(lists), pa.list_(pa.int64()))], ["vec_id", "v", "lists"])
 
     placed = checkpointed(
-        usable.where(F.size("v") == width).mapInArrow(place, "vec_id long, v array<double>, lists array<long>")
+        usable.mapInArrow(place, "vec_id long, v array<double>, lists array<long>")
     )
     member_list, salt = F.get("lists", F.lit(0)), F.xxhash64("vec_id")
     counts = {"m": {}, "q": {}}
@@ -220,7 +224,7 @@ def vector_links(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     parts = connected_components(found.select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
     component = F.coalesce("component_id", "vec_id")
     return (
-        rows.select("vec_id")
+        usable.select("vec_id")
         .join(links, "vec_id", "left")
         .join(parts.withColumnRenamed("id", "vec_id"), "vec_id", "left")
         .select(

@@ -55,3 +55,10 @@ def test_no_usable_vector(spark):
     frame = spark.createDataFrame([(1, None), (None, [1.0])], "vec_id long, embedding array<float>")
     assert {(r.vec_id, r.n_links, r.component_id, r.kept) for r in vector_links(frame).collect()} == {(1, 0, 1, True), (None, 0, None, True)}
     assert vector_links(frame.limit(0)).count() == 0
+
+
+def test_each_length_is_linked_among_itself(spark):
+    rows = [(i, [1.0] * 8 if i % 2 else [1.0, -1.0] * 4) for i in range(20)] + [(30, [1.0, 1.0]), (31, [2.0, 2.0]), (32, [1.0])]
+    frame = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = {r.vec_id: (r.n_links, r.component_id) for r in vector_links(frame).collect()}
+    assert got == {i: (9, i % 2) for i in range(20)} | {30: (1, 30), 31: (1, 30), 32: (0, 32)}
