@@ -11,7 +11,7 @@ The reports need only whether a row is late, which follows from per-window
 minima of seq (`with_late_flag`). Listing late rows with the watermark that
 excluded them needs the watermark itself: a running maximum in arrival
 order (`farebox.operators.prefix.running_max`), computed slice by slice in
-parallel. Everything else is the ordinary report plan over the rows kept.
+parallel over the few rows that matter to it. Everything else is the ordinary report plan over the rows kept.
 """
 
 from __future__ import annotations
@@ -81,11 +81,18 @@ def with_late_flag(trips: DataFrame, report: str) -> DataFrame:
 
 
 def late_trips(trips: DataFrame, report: str) -> DataFrame:
-    """Each qualifying row dropped as late, with its window and the watermark that excluded it."""
-    return (
-        with_lateness(trips, report)
-        .where("late")
-        .select("seq", "vendor_id", "pickup_ts", "window_start", "watermark")
+    """Each qualifying row dropped as late, with its window and the watermark that excluded it.
+
+    Only the late rows need their watermark, and of all qualifying rows only
+    the first one to arrive with an event time can raise it. So the running
+    maximum is taken over the late rows and one row per distinct event time.
+    """
+    flagged = with_late_flag(trips, report)
+    late = flagged.where("late").select("seq", "vendor_id", "pickup_ts", "window_start", F.lit(None).cast("long").alias("_event_us"))
+    raising = flagged.groupBy(F.unix_micros("event_time").alias("_event_us")).agg(F.min("seq").alias("seq"))
+    marked = running_max(late.unionByName(raising, allowMissingColumns=True), ["seq"], "_event_us", "_watermark_us")
+    return marked.where("_event_us is null").select(
+        "seq", "vendor_id", "pickup_ts", "window_start", F.timestamp_micros("_watermark_us").alias("watermark")
     )
 
 
