@@ -1,20 +1,23 @@
 """License signatures: label, rank, keyword and pattern, in order of preference.
 
 Patterns are matched on lower-case words joined by single spaces, from the start
-of a word to the end of one. A rule is tried only where its keyword occurs. Rank
+of a word to the end of one. A rule is tried only where its keyword occurs: the
+family's for rules made from its name, the longest fixed part for the others. Rank
 3 is a grant, 2 a full name and 1 a mention; a lower rank gives way inside a
 higher one. `V` stands for the word "version" or "v", if it is there at all.
 """
 
 from __future__ import annotations
 
+import re
+
 # label | name as a pattern | keyword | further rules as rank:pattern
 # A star marks names that say "license" or a version themselves: they are mentions without a frame.
 _FAMILIES = """
 mit | (?:the )?mit | mit | 3:permission is hereby granted free of charge to any person obtaining a copy(?: of this software)? ; 1:spdx license identifier mit
 mit | (?:the )?expat | expat | 1:licen[cs]e expat
 mit | (?:the )?x11 | x11 | 1:licen[cs]e x11
-* apache-2 | (?:the )?apache(?: software)? license V2(?: 0)? | apache | 3:licensed under the apache license V2(?: 0)? ; 1:(?:apache|asl) 2(?: 0)? ; 1:www apache org licenses license 2 0
+* apache-2 | (?:the )?apache(?: software)? license V2(?: 0)? | apache | 3:licensed under the apache license V2(?: 0)? ; 1:apache 2(?: 0)? ; 1:asl 2(?: 0)? ; 1:www apache org licenses license 2 0
 * apache-1 | (?:the )?apache(?: software)? license V1(?: [01])? | apache | 1:apache 1 [01]
 * gpl-3 | gnu general public license V3(?: 0)? | general | 3:under the terms of the gnu general public license as published by the free software foundation either version 3 ; 2:gnu general public license published by the free software foundation version 3
 * gpl-2 | gnu general public license V2(?: 0)? | general | 3:under the terms of the gnu general public license as published by the free software foundation either version 2 ; 2:general public license as published by the free software foundation version 2
@@ -102,6 +105,11 @@ icu | (?:the )?icu | icu | 1:spdx license identifier icu
 _FRAMES = [(3, "(?:licensed|released|distributed|available|provided) under (?:the )?{}(?: licen[cs]e)?"), (2, "under the {} licen[cs]e"), (2, "{} licen[cs]e"), (1, "{}")]
 
 
+def _longest_fixed(pattern: str) -> str:
+    """The longest stretch of `pattern` that every match holds as it stands."""
+    return max(re.split(r"\(\?:[^()]*\)[?{}0-9,]*|\[[^]]*\]|V|\\+d|.\?", pattern), key=len)
+
+
 def license_rules() -> list[tuple[str, int, str, str]]:
     """Every rule as (label, rank, keyword, pattern)."""
     rules = []
@@ -110,7 +118,7 @@ def license_rules() -> list[tuple[str, int, str, str]]:
         # A bare word such as "ruby" is no mention of a license: short names need their frame.
         frames = _FRAMES if line.startswith("* ") else _FRAMES[:3]
         found = [(rank, keyword, frame.format(name)) for rank, frame in frames]
-        found += [(int(rule.strip()[0]), "", rule.strip()[2:]) for rule in more.split(" ; ")]
+        found += [(int(rule.strip()[0]), _longest_fixed(rule.strip()[2:]), rule.strip()[2:]) for rule in more.split(" ; ")]
         for rank, gate, pattern in found:
             pattern = pattern.replace("V", "(?:v(?:ersion)? ?)?").replace("\\\\", "\\")
             rules.append((label, rank, gate, f"(?<= )(?:{pattern})(?= )"))

@@ -117,27 +117,33 @@ def remove_repeats(docs: DataFrame, size: int = WINDOW_WORDS) -> DataFrame:
     A word goes if a window of `size` words over it also starts earlier: in a
     document with a smaller doc_id, or earlier in the same one. Words are runs
     of anything but white space; the kept ones are joined by single spaces.
-    Null texts have no words. doc_id has to be unique; rows whose id is null
-    come back whole, and take no part in the comparison.
+    Null texts have no words. Rows whose id is null, or is that of another text
+    too, have no place in that order: they come back whole, and take no part in
+    the comparison.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     prints = checkpointed(
         texts.where("doc_id is not null and text is not null").select("doc_id", F.unhex(F.sha2("text", 256)).alias("print"))
     )
+    shared = written(prints.groupBy("doc_id").count().where("count > 1").select("doc_id"), "shared-ids")
+    prints = prints.join(shared, "doc_id", "left_anti")
     first = prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("c")).where("c > 1")
-    copies = checkpointed(prints.join(first, "print").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")))
-    single = texts.where("doc_id is not null").join(copies, "doc_id", "left_anti")
+    # Small tables are written, so that Spark knows their size and can send them to the texts instead of sorting those.
+    copies = written(prints.join(first, "print").where("doc_id > first").select("doc_id", F.lit(True).alias("copy")), "copies")
+    single = texts.where("doc_id is not null").join(copies.select("doc_id").union(shared), "doc_id", "left_anti")
     anchors = written(single.mapInArrow(_anchor_rows(size), "doc_id long, anchor long, times long"), "anchors")
     repeated = anchors.groupBy("anchor").agg(F.sum("times").alias("n")).where("n > 1").select("anchor")
     wanted = anchors.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_list("anchor").alias("anchors"))
     windows = written(
         texts.join(wanted, "doc_id").mapInArrow(_window_rows(size), "doc_id long, start long, window long"), "windows"
     )
-    earliest = (
-        windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("e"), F.count(F.lit(1)).alias("c")).where("c > 1")
+    # Written before the join, so that Spark can split the places of a very common window over several tasks.
+    earliest = written(
+        windows.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("e"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c"),
+        "earliest",
     )
     later = (
-        windows.join(earliest.select("window", "e"), "window")
+        windows.join(earliest, "window")
         .where(F.struct("doc_id", "start") > F.col("e"))
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"))

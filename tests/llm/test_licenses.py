@@ -30,6 +30,7 @@ def test_phrases_equal_plain_search(spark):
     assert labels(3) == {"mit"} and labels(6) == {"apache-2"} and labels(8) == {"gpl"} and not labels(2)
     assert [(d.start, d.end) for d in rows[6].detections] == [(0, 8)]
     assert scan_licenses(docs.limit(0)).count() == 0
+    assert scan_licenses(docs.union(docs)).exceptAll(scan_licenses(docs)).exceptAll(scan_licenses(docs)).count() == 0
 
 
 def _examples(pattern):
@@ -46,6 +47,7 @@ def _examples(pattern):
 
 def test_keywords_and_gates_pass_every_match():
     for label, _, keyword, pattern in license_rules():
+        assert len(keyword) >= 3, (label, pattern)
         for example in _examples(pattern.removeprefix("(?<= )").removesuffix("(?= )").replace("[^ ]+", "x").replace(r"\d", "4")):
             words = f" {example} "
             assert re.search(pattern, words) and keyword in words and any(gate in words for gate in GATES), (label, example)

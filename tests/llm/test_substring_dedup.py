@@ -39,3 +39,11 @@ def test_null_ids_and_empty_table(spark):
     frame = spark.createDataFrame([(None, text), (1, text), (None, None)], "doc_id long, text string")
     assert sorted((r.doc_id or 0, r.n_words, r.n_removed) for r in remove_repeats(frame).collect()) == [(0, 0, 0), (0, 20, 0), (1, 20, 0)]
     assert remove_repeats(frame.limit(0)).count() == 0
+
+
+def test_texts_that_share_an_id_lose_nothing(spark):
+    passage = lambda tag: " ".join(f"{tag}{i}" for i in range(30))
+    rows = [(1, passage("a")), (2, passage("a")), (2, passage("b")), (3, passage("b")), (4, passage("a")), (5, passage("b")), (6, None), (6, passage("a"))]
+    got = sorted((r.doc_id, r.n_removed, r.kept_text) for r in remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    gone = {(4, passage("a")), (5, passage("b")), (6, passage("a"))}
+    assert got == sorted((d, 30 if (d, t) in gone else 0, "" if (d, t) in gone else t or "") for d, t in rows)
