@@ -2,12 +2,12 @@
 
 A signature has `CHUNKS * WIDTH` values of 16 bits, each the low bits of the
 smallest shingle hash under one permutation. Two signatures that differ in at
-most `2 * CHUNKS - 1` values have, by the pigeonhole principle, a chunk with
+most `GUARANTEED` values have, by the pigeonhole principle, a chunk with
 at most one differing value. So each chunk is indexed once for every value
 that may differ, with that value left out, and every pair within that distance
-shares an index key. At a similarity of 0.85 a pair shares none with a
-probability of about 5e-7. Candidates whose whole signatures are further apart
-than similar texts ever are go; the others are confirmed on full shingle sets.
+shares an index key. Pairs further apart than the threshold, which is never
+above that distance, go: of pairs with a similarity of 0.8 two in 100,000 do, of
+more similar ones fewer. The others are confirmed on full shingle sets.
 
 Documents with equal shingle sets are one class from the start. Candidates are
 then taken in two rounds. First every class meets the centre of each of its
@@ -34,8 +34,10 @@ from farebox.session import checkpointed
 from farebox.sources.tables import read_table
 
 SHINGLE_WORDS = 5
-CHUNKS = 8
-WIDTH = 5
+CHUNKS = 10
+WIDTH = 4
+#: The index finds every pair whose signatures differ in at most so many values.
+GUARANTEED = 2 * CHUNKS - 1
 #: Weight of a block of documents that one task compares with another.
 BLOCK = 1 << 20
 
@@ -59,7 +61,7 @@ def index_keys(signatures: np.ndarray) -> np.ndarray:
 
 
 def furthest(percent: int) -> int:
-    """The signature distance that a pair of this similarity exceeds with a probability below 1e-5."""
+    """The threshold on signature distance: a pair of this similarity exceeds it with a probability below 1e-5, or it is GUARANTEED."""
     n, differ = CHUNKS * WIDTH, 1 - percent / 100
     tail, distance = 0.0, n
     while distance > 0:
@@ -67,7 +69,7 @@ def furthest(percent: int) -> int:
         if tail >= 1e-5:
             break
         distance -= 1
-    return distance
+    return min(distance, GUARANTEED)
 
 
 def _signatures(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -305,7 +307,8 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     at least `percent` of their union. Null and blank texts have no shingles
     and no links. component_id is the least doc_id reachable by links, and
     `kept` marks the document that bears it. A null doc_id is never linked; its
-    component is null and the row is kept. Other columns are ignored.
+    component is null and the row is kept. A row may be repeated,
+    but different texts need different ids. Other columns are ignored.
     """
     signed = checkpointed(
         docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
