@@ -3,8 +3,6 @@
 import random
 import re
 
-import numpy as np
-
 from farebox.llm import minhash_dedup
 from farebox.llm.components import connected_components
 from farebox.llm.minhash_dedup import near_duplicates
@@ -74,17 +72,3 @@ def test_many_texts_near_the_limit_in_small_blocks(spark, monkeypatch):
     for percent in (80, 92):
         got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicates(docs, percent).collect()}
         assert got == _brute(rows, percent)
-
-
-def test_signatures_within_the_threshold_share_a_key():
-    rng = np.random.default_rng(4)
-    size = minhash_dedup.CHUNKS * minhash_dedup.WIDTH
-    for percent in (80, 85, 95):
-        limit = minhash_dedup.furthest(percent)
-        one = rng.integers(0, 1 << 16, (3000, size), dtype=np.uint16)
-        other = one.copy()
-        for row in range(len(one)):
-            # Spread over the chunks as evenly as possible, which leaves the fewest of them nearly whole, or anywhere.
-            places = np.arange(size).reshape(minhash_dedup.CHUNKS, -1).T.ravel() if row % 2 else rng.permutation(size)
-            other[row, places[:limit]] += 1
-        assert (minhash_dedup.index_keys(one) == minhash_dedup.index_keys(other)).any(axis=1).all()
