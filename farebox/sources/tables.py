@@ -52,6 +52,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return _status(spark, path) is not None
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create the folder `path` unless it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).mkdirs(hpath)
+
+
 def _is_directory(spark: SparkSession, path: str) -> bool:
     status = _status(spark, path)
     return status is not None and status.isDirectory()

@@ -34,6 +34,8 @@ from farebox.session import work_path
 # Columns that order the lines of a scan or stream (file, split, row in split).
 ARRIVAL_ORDER = ["source_file", "_path", "_split", "_row"]
 STREAM_ARRIVAL_ORDER = ARRIVAL_ORDER
+# Columns that order the files of a stream by landing, ties by name.
+LANDING_ORDER = ["_landed", "source_file", "_path"]
 LINE_SCHEMA = "source_file string, _path string, _split long, _row long, line string"
 
 
@@ -94,7 +96,7 @@ def task_row_position() -> Column:
 
 
 def stream_lines(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming lines of files landing in `path`, with the columns of `ARRIVAL_ORDER` and `line`.
+    """Streaming lines of files landing in `path`, with the columns of `ARRIVAL_ORDER` and `LANDING_ORDER`, and `line`.
 
     Files are taken oldest first by modification time, `files_per_trigger`
     at a time, and read in splits like a batch scan.
@@ -108,6 +110,7 @@ def stream_lines(spark: SparkSession, path: str, files_per_trigger: int = 1) ->
             F.col("_metadata.file_path").alias("_path"),
             F.col("_metadata.file_block_start").alias("_split"),
             task_row_position().alias("_row"),
+            F.col("_metadata.file_modification_time").alias("_landed"),
             _line(),
         )
     )

@@ -256,3 +256,18 @@ def test_progress_replay_follows_the_delay(spark, tmp_dir):
         dropped = [p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in query.recentProgress if p["numInputRows"]]
         replay = stream_file_progress(*frames, watermark_delay_seconds=seconds).orderBy("batch_no").collect()
         assert [r.late_rows for r in replay] == dropped == expected
+
+
+def _backlog(spark, paths, report="airport", **options):
+    file_jobs.run_backlog_job(spark, *paths, report, **options)
+    return as_tuples(file_jobs.read_job_output(spark, paths[1], report))
+
+
+def test_files_of_one_trigger_have_their_own_watermarks(spark, tmp_dir):
+    paths = _paths(tmp_dir)
+    for i in range(len(DELIVERIES)):
+        _deliver(paths[0], i)
+    assert _backlog(spark, paths) == csv_rows(APPEND_EXPECTED)
+    assert os.listdir(f"{paths[2]}/trips/late") == ["batch_id=0"]
+    late = spark.read.parquet(f"{paths[2]}/trips/late")
+    assert [(r.source_file, r.passenger_count) for r in late.collect()] == [("trips_003.csv", 6)]
