@@ -1,18 +1,17 @@
 """Live takings: hourly trips and dollars per vendor from trip files as they land.
 
-Two streaming queries read the same folder, one file per trigger:
+Two streaming queries follow each other, many files per trigger:
 
-* the takings query counts each trip once and appends an hour when the
-  watermark passes its end. Trips already counted are remembered in Spark's
-  state until their hour closes; a later copy is late anyway, so the state
-  holds the trips of open hours only and never grows with the history;
 * the sorting query keeps every trip, those in time and those too late for
-  their hour apart, so that late ones can be billed afterwards.
-
-Both follow the same watermark: the latest event time of the trips in earlier
-files. Spark does not hand dropped rows on, so the sorting query carries that
-time from one batch to the next in a table of its own. Every batch overwrites
-its own folder, so a batch run again after a stop changes nothing.
+  their hour by the files landed before their own, so that late ones can be
+  billed afterwards. It also picks the trips to count, each once: a copy of a
+  trip falls into the same hour, so only the trips of hours still open are
+  carried on to the next trigger, never the whole history;
+* the takings query adds up the trips picked and appends an hour when the
+  watermark passes its end. Its state holds one row per vendor and open hour.
+
+Every trigger overwrites its own folders, so one run again after a stop
+changes nothing.
 """
 
 from __future__ import annotations
@@ -22,34 +21,40 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from farebox.functions import times
-from farebox.operators import trips as trip_ops
 from farebox.operators.decode import keep_rows
 from farebox.plans.archive import TRIP_FIELDS, decode_all_fields
-from farebox.sources.tables import path_exists
+from farebox.sources.tables import make_folder, path_exists
+from farebox.sources.text_files import LANDING_ORDER
+from farebox.streaming.sorting import FILES_PER_TRIGGER, start_sorting, stream_sorted, window_end_us
 from farebox.streaming.table_reports import run_to_end, stream_settings
 
 HOUR = "1 hour"
+TRIP_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in TRIP_FIELDS.items())
 TAKINGS_SCHEMA = "vendor_id int, window_start timestamp, trips long, total double"
 
 
-def stream_whole_trips(spark: SparkSession, input_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """Streaming trips with all their fields and `event_time`, from files landing in `input_dir`.
+def stream_whole_trips(spark: SparkSession, input_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> DataFrame:
+    """Streaming trips with all their fields, `event_time` and their file's place in `LANDING_ORDER`, from files landing in `input_dir`.
 
     Unusable lines and trips without a vendor are skipped.
     """
     lines = (
         spark.readStream.option("maxFilesPerTrigger", files_per_trigger).option("maxFileAge", "36500d")
-        .text(input_dir, lineSep="\n").select(F.col("value").alias("line"))
+        .text(input_dir, lineSep="\n").select(
+            F.col("_metadata.file_modification_time").alias("_landed"),
+            F.col("_metadata.file_name").alias("source_file"),
+            F.col("_metadata.file_path").alias("_path"),
+            F.col("value").alias("line"),
+        )
     )
-    trips = keep_rows(decode_all_fields(lines, keep=()), "valid").where("vendor_id is not null")
+    trips = keep_rows(decode_all_fields(lines, keep=tuple(LANDING_ORDER)), "valid").where("vendor_id is not null")
     return trips.withColumn("event_time", times.event_time(F.col("pickup_ts")))
 
 
 def start_takings(trips: DataFrame, output_dir: str, checkpoint_dir: str, state_partitions: int | None = None) -> StreamingQuery:
-    """Append the takings of every closed hour of streaming `trips` to `output_dir`."""
-    window = F.window("event_time", HOUR).alias("window")
-    once = trips.withWatermark("event_time", "0 seconds").select(window, *TRIP_FIELDS).dropDuplicates(["window", *TRIP_FIELDS])
-    takings = once.groupBy("vendor_id", "window").agg(
+    """Append the takings of every closed hour of streaming `trips`, each trip given once, to `output_dir`."""
+    timed = trips.withColumn("event_time", times.event_time(F.col("pickup_ts"))).withWatermark("event_time", "0 seconds")
+    takings = timed.groupBy("vendor_id", F.window("event_time", HOUR).alias("window")).agg(
         F.count(F.lit(1)).alias("trips"), F.round(F.sum("total_amount"), 2).alias("total")
     )
     writer = (
@@ -61,38 +66,36 @@ def start_takings(trips: DataFrame, output_dir: str, checkpoint_dir: str, state_
         return writer.start()
 
 
-def start_sorting(trips: DataFrame, sorted_dir: str, checkpoint_dir: str) -> StreamingQuery:
-    """Write streaming `trips` below `sorted_dir`: `late` holds those too late for their hour, `in_time` the others."""
+def start_sorting_trips(trips: DataFrame, sorted_dir: str, checkpoint_dir: str) -> StreamingQuery:
+    """Sort streaming `trips` below `sorted_dir` into `late` and `in_time`, and put those to count, each once, into `counted`."""
     spark = trips.sparkSession
+    make_folder(spark, f"{sorted_dir}/counted")
 
-    def sort_batch(batch: DataFrame, batch_id: int) -> None:
-        before = f"{sorted_dir}/watermark/batch_id={batch_id - 1}"
-        earlier = spark.read.parquet(before).first()[0] if path_exists(spark, before) else None
-        window_end = trip_ops.window_bounds(F.col("event_time"), HOUR)[1]
-        late = F.coalesce(F.unix_micros(window_end) <= F.lit(earlier).cast("long"), F.lit(False))
-        batch = batch.persist()
-        for name, condition in (("late", late), ("in_time", ~late)):
-            batch.where(condition).select(*TRIP_FIELDS).write.mode("overwrite").parquet(f"{sorted_dir}/{name}/batch_id={batch_id}")
-        latest = F.greatest(F.max(F.unix_micros("event_time")), F.lit(earlier).cast("long"))
-        batch.agg(latest.alias("watermark_us")).write.mode("overwrite").parquet(f"{sorted_dir}/watermark/batch_id={batch_id}")
-        batch.unpersist()
-
-    return (
-        trips.writeStream.foreachBatch(sort_batch).option("checkpointLocation", checkpoint_dir).trigger(availableNow=True).start()
-    )
+    def pick_new(in_time: DataFrame, batch_id: int, latest: int | None) -> None:
+        before = f"{sorted_dir}/open/batch_id={batch_id - 1}"
+        copies = in_time.withColumn("new", F.lit(True))
+        if path_exists(spark, before):
+            copies = copies.unionByName(spark.read.parquet(before).withColumn("new", F.lit(False)))
+        once = copies.groupBy(*TRIP_FIELDS).agg(F.min("new").alias("new")).persist()
+        once.where("new").drop("new").write.mode("overwrite").parquet(f"{sorted_dir}/counted/batch_id={batch_id}")
+        still_open = once.withColumn("event_time", times.event_time(F.col("pickup_ts"))).where(window_end_us(HOUR) > F.lit(latest).cast("long"))
+        still_open.select(*TRIP_FIELDS).write.mode("overwrite").parquet(f"{sorted_dir}/open/batch_id={batch_id}")
+        once.unpersist()
+
+    return start_sorting(trips, list(TRIP_FIELDS), sorted_dir, checkpoint_dir, HOUR, then=pick_new)
 
 
-def run_takings_job(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str) -> None:
+def run_takings_job(spark: SparkSession, input_dir: str, output_dir: str, checkpoint_dir: str, files_per_trigger: int = FILES_PER_TRIGGER) -> None:
     """Bring takings and sorted trips up to date with the files in `input_dir`.
 
     Run it again with the same folders when more files have landed, or after a
     stop: each file is read once, each hour appended once. `output_dir` gets
     the folders `takings` and `trips`.
     """
-    takings = start_takings(stream_whole_trips(spark, input_dir), f"{output_dir}/takings", f"{checkpoint_dir}/takings")
-    sorting = start_sorting(stream_whole_trips(spark, input_dir), f"{output_dir}/trips", f"{checkpoint_dir}/sorting")
-    run_to_end(takings)
-    run_to_end(sorting)
+    trips = stream_whole_trips(spark, input_dir, files_per_trigger)
+    run_to_end(start_sorting_trips(trips, f"{output_dir}/trips", f"{checkpoint_dir}/sorting"))
+    counted = stream_sorted(spark, f"{output_dir}/trips/counted", TRIP_SCHEMA)
+    run_to_end(start_takings(counted, f"{output_dir}/takings", f"{checkpoint_dir}/takings"))
 
 
 def read_takings(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -134,3 +134,16 @@ def test_allowances_on_one_late_file(spark):
     # late trips; windows complete, cut, lost, open
     assert got == {0: (2, 1, 1, 1, 1), 1: (2, 1, 1, 1, 1), 2: (1, 1, 0, 1, 2), 3: (0, 0, 0, 0, 4)}
     assert as_tuples(lateness_allowance_plan(lines.limit(0), files, max_hours=1)) == [(0, 0, 0, 0, 0, 0), (1, 0, 0, 0, 0, 0)]
+
+
+def test_takings_do_not_depend_on_the_files_in_a_trigger(spark, tmp_dir):
+    _deliver(f"{tmp_dir}/inbox", 0, _line("08:10"), _line("08:20"))
+    _deliver(f"{tmp_dir}/inbox", 1, _line("08:10"), _line("09:30"))
+    _deliver(f"{tmp_dir}/inbox", 2, _line("08:40"), _line("09:30"), _line("10:05"))
+    for files, triggers in ((1, 3), (2, 2), (3, 1)):
+        out = f"{tmp_dir}/out{files}"
+        takings.run_takings_job(spark, f"{tmp_dir}/inbox", out, f"{tmp_dir}/checkpoint{files}", files)
+        got = takings.read_takings(spark, out).select(F.hour("window_start"), "trips", "total")
+        assert as_tuples(got) == [(13, 2, 20.0), (14, 1, 10.0)]
+        assert spark.read.parquet(f"{out}/trips/late").count() == 1
+        assert len([name for name in os.listdir(f"{out}/trips/late") if name.startswith("batch_id")]) == triggers
