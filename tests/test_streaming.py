@@ -271,3 +271,11 @@ def test_files_of_one_trigger_have_their_own_watermarks(spark, tmp_dir):
     assert os.listdir(f"{paths[2]}/trips/late") == ["batch_id=0"]
     late = spark.read.parquet(f"{paths[2]}/trips/late")
     assert [(r.source_file, r.passenger_count) for r in late.collect()] == [("trips_003.csv", 6)]
+
+
+def test_backlog_allows_for_the_delay(spark, tmp_dir):
+    for delay, expected in (("0 seconds", APPEND_EXPECTED), ("1 hour", "1,2019-06-01 00:10:00,2019-06-01 01:00:00,11")):
+        paths = _paths(os.path.join(tmp_dir, delay.replace(" ", "_")))
+        for i in (0, 1, 3):
+            _deliver(paths[0], i)
+        assert _backlog(spark, paths, watermark_delay=delay) == csv_rows(expected)
