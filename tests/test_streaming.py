@@ -279,3 +279,14 @@ def test_backlog_allows_for_the_delay(spark, tmp_dir):
         for i in (0, 1, 3):
             _deliver(paths[0], i)
         assert _backlog(spark, paths, watermark_delay=delay) == csv_rows(expected)
+
+
+def test_backlog_continues_after_a_stop(spark, tmp_dir):
+    paths = _paths(tmp_dir)
+    for i in range(2):
+        _deliver(paths[0], i)
+    first = csv_rows("1,2019-06-01 00:10:00,2019-06-01 01:20:00,5")
+    assert _backlog(spark, paths) == first and _backlog(spark, paths) == first
+    for i in range(2, len(DELIVERIES)):
+        _deliver(paths[0], i)
+    assert _backlog(spark, paths, files_per_trigger=2) == csv_rows(APPEND_EXPECTED)
