@@ -290,3 +290,16 @@ def test_backlog_continues_after_a_stop(spark, tmp_dir):
     for i in range(2, len(DELIVERIES)):
         _deliver(paths[0], i)
     assert _backlog(spark, paths, files_per_trigger=2) == csv_rows(APPEND_EXPECTED)
+
+
+def test_backlog_counts_long_trips_by_file(spark, tmp_dir):
+    # Made up: the second file closes 00:00-03:00 UTC, so the sixth trip of that window, in the third, is late.
+    paths = _paths(tmp_dir)
+    os.makedirs(paths[0])
+    day = "2019-06-01"
+    early = "".join(f"1,{day} 20:{i}0:00,{day} 21:{i}0:00\n" for i in range(5))
+    for i, text in enumerate((early, f"1,{day} 23:30:00,{day} 23:55:00\n", f"1,{day} 20:55:00,{day} 22:00:00\n")):
+        with open(f"{paths[0]}/{i}.csv", "w") as out:
+            out.write(text)
+        os.utime(f"{paths[0]}/{i}.csv", (1_700_000_000 + i, 1_700_000_000 + i))
+    assert _backlog(spark, paths, "long_trip") == [(1, day, 5, f"{day} 20:00:00", f"{day} 21:40:00")]
