@@ -46,8 +46,18 @@ def _texts(rows: DataFrame) -> DataFrame:
 
 
 def _without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents of `rows` whose number is no doc_id of `rejected`."""
-    return rows.join(rejected.select(F.col("doc_id").alias("row")), "row", "left_anti").drop("row")
+    """The documents of `rows` whose number is no doc_id of `rejected`.
+
+    The rejected numbers are written as bitmaps, one bit for each row of a file.
+    Spark broadcasts them while they are small, so that no text is shuffled.
+    """
+    number = F.col("row") + 1  # bitmaps count from 1: a file's first row shares one with those that follow
+    block, bit = F.bitmap_bucket_number(number).alias("block"), F.bitmap_bit_position(number)
+    marks = rejected.select(F.col("doc_id").alias("row")).groupBy(block).agg(F.bitmap_construct_agg(bit).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (bit % 8).cast("int")) == 1
+    placed = rows.select("*", block).join(written(marks, "corpus-rejected"), "block", "left")
+    return placed.where(~F.coalesce(marked, F.lit(False))).drop("row", "block", "marks")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

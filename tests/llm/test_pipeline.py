@@ -2,7 +2,7 @@
 
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, _keyed, _without, run
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -39,3 +39,19 @@ def test_empty_tables(spark, folder, tmp_dir):
     for name in ("documents", "benchmark", "labels"):
         spark.read.parquet(f"{folder}/{name}.parquet").limit(0).write.parquet(f"{tmp_dir}/empty/{name}.parquet")
     assert run(spark, f"{tmp_dir}/empty").count() == 0
+
+
+def test_rows_are_dropped_without_a_shuffle_of_texts(spark, tmp_dir):
+    ids = spark.range(40_000).selectExpr("id AS doc_id", "concat('text ', id) AS text")
+    ids.repartitionByRange(2, "doc_id").write.parquet(f"{tmp_dir}/docs")
+    rows = _keyed(spark.read.parquet(f"{tmp_dir}/docs"))
+    rows.where("doc_id % 3 = 0").selectExpr("row AS doc_id").write.parquet(f"{tmp_dir}/rejected")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")
+    try:
+        left = _without(rows, spark.read.parquet(f"{tmp_dir}/rejected"))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert [r.doc_id for r in left.orderBy("doc_id").collect()] == [i for i in range(40_000) if i % 3]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
